@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from satstack.plans import ledger as L
 from satstack.plans import metrics as M
 from satstack.plans import prices as PR
+from satstack.plans import rewards as RW
 from satstack.plans import snapshots as S
 from satstack.sources import payloads as P
 from satstack.sources.tables import Tables
@@ -217,3 +218,33 @@ def source_transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_total_value(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return M.source_total_value(t.ledger_txns, _quotes(t))
+
+
+# ---- rewards ----------------------------------------------------------------
+
+
+def _rewards(t: Tables) -> DataFrame:
+    return RW.ingest_rewards(t.transfer_pages, t.export_rows, t.candles_1m)
+
+
+def reward_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return RW.reward_watermark(t.transfer_pages, t.export_rows)
+
+
+def ingest_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rewards(Tables(spark, data_dir))
+
+
+def price_rewards_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return RW.price_rewards_asof(t.transfer_pages, t.candles_1m)
+
+
+def normalize_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.normalize_rewards(_rewards(Tables(spark, data_dir)))
+
+
+def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return L.build_ledger(t.export_rows, _rewards(t), t.candles_15m)

@@ -42,3 +42,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/satstack/{name}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value for Python workers.
+
+    Pandas UDFs defined in this package then run on executors that do not
+    have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
