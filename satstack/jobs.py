@@ -13,10 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from satstack.plans import banking as B
+from satstack.plans import categorizer as CAT
+from satstack.plans import edits as ED
+from satstack.plans import investments as INV
 from satstack.plans import ledger as L
 from satstack.plans import metrics as M
 from satstack.plans import prices as PR
+from satstack.plans import networth as NW
+from satstack.plans import quality as Q
 from satstack.plans import rewards as RW
+from satstack.plans import tax as TX
 from satstack.plans import snapshots as S
 from satstack.sources import payloads as P
 from satstack.sources.tables import Tables
@@ -248,3 +255,176 @@ def normalize_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return L.build_ledger(t.export_rows, _rewards(t), t.candles_15m)
+
+
+# ---- banking ----------------------------------------------------------------
+
+def _bank(t: Tables) -> DataFrame:
+    return B.normalize_bank(t.bank_txns, t.fin_accounts)
+
+
+def _classified(t: Tables) -> DataFrame:
+    return B.classified(t.bank_txns, t.fin_accounts)
+
+
+def _spend(t: Tables) -> DataFrame:
+    return B.with_btc_equivalent(B.spending_rows(_classified(t)), _closes(t))
+
+
+def _monthly_spend(t: Tables) -> DataFrame:
+    return B.spending_by_category(_spend(t))
+
+
+def normalize_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _bank(Tables(spark, data_dir)).select(
+        "portfolio_id", "account_id", "account_type", "date", "description", "amount", "n"
+    )
+
+
+def categorize_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.categorize(_bank(Tables(spark, data_dir))).select(*B.ROW_KEY, "category", "is_income")
+
+
+def detect_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.detect_transfers(_bank(Tables(spark, data_dir))).select(*B.ROW_KEY, "is_transfer")
+
+
+def btc_equivalent(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return B.with_btc_equivalent(_bank(t), _closes(t)).select(*B.ROW_KEY, "close_usd", "btc_equivalent")
+
+
+def btc_purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    eq = B.with_btc_equivalent(_bank(t), _closes(t))
+    spot = M.btc_purchasing_power(eq, _quotes(t))
+    return spot.select(
+        *B.ROW_KEY, "btc_at_spot", (F.col("btc_equivalent") * F.col("p")).alias("usd_at_spot_of_historical_btc")
+    )
+
+
+def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.account_balance(_bank(Tables(spark, data_dir)), REPORT_END).drop("balance_cents")
+
+
+def spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly_spend(Tables(spark, data_dir))
+
+
+def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return B.monthly_cash_flow(_classified(t), B.spending_rows(_classified(t)), t.ledger_txns)
+
+
+def personal_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.personal_inflation(_monthly_spend(Tables(spark, data_dir)))
+
+
+def personal_inflation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return B.personal_inflation_rate(B.personal_inflation(_monthly_spend(t)), t.cpi_monthly)
+
+
+def spending_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return B.spending_anomalies(B.spending_rows(_classified(t)), _monthly_spend(t))
+
+
+def stable_transaction_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.stable_transaction_id(_bank(Tables(spark, data_dir)))
+
+
+def learn_bank_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CAT.learn_bank_categories(_bank(Tables(spark, data_dir))).select(*B.ROW_KEY, "predicted_label", "confidence")
+
+
+# ---- investments and net worth ----------------------------------------------
+
+def _inv(t: Tables) -> DataFrame:
+    return INV.normalize_investments(t.invest_txns, t.fin_accounts)
+
+
+def _inv_history(t: Tables) -> DataFrame:
+    return INV.investment_value_history(_inv(t), t.asset_prices, REPORT_END)
+
+
+def _net_worth(t: Tables) -> DataFrame:
+    balances = B.account_balance(_bank(t), REPORT_END)
+    return NW.net_worth_snapshots(t.fin_accounts, balances, _inv_history(t), _snapshots(t), NET_WORTH_START, REPORT_END)
+
+
+def normalize_investments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _inv(Tables(spark, data_dir))
+
+
+def investment_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return INV.investment_holdings(_inv(t), t.asset_prices, REPORT_END)
+
+
+def investment_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _inv_history(Tables(spark, data_dir))
+
+
+def net_worth_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _net_worth(Tables(spark, data_dir))
+
+
+def total_net_worth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return NW.total_net_worth(_net_worth(Tables(spark, data_dir)))
+
+
+def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    cls = _classified(t)
+    flagged = ED.flagged_transactions(ED.apply_edits(t.ledger_txns, t.edit_log))
+    return NW.weekly_summary(_net_worth(t), B.spending_rows(cls), B.income_rows(cls), flagged)
+
+
+def financial_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    closes = _closes(t)
+    return NW.financial_transactions(t.ledger_txns, B.with_btc_equivalent(_bank(t), closes), _inv(t), closes)
+
+
+# ---- gains, edits, quality --------------------------------------------------
+
+def fifo_capital_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TX.fifo_capital_gains(Tables(spark, data_dir).ledger_txns)
+
+
+def tax_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return TX.tax_year_summary(_bank(t), _inv(t), TX.fifo_capital_gains(t.ledger_txns))
+
+
+def apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ED.apply_edits(t.ledger_txns, t.edit_log)
+
+
+def apply_setting_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ED.apply_setting_edits(t.fin_accounts, t.ledger_txns, t.edit_log)
+
+
+def get_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ED.flagged_transactions(ED.apply_edits(t.ledger_txns, t.edit_log))
+
+
+def transaction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ED.transaction_detail(t.ledger_txns, ED.edited_transaction_ids(t.edit_log))
+
+
+def follow_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged transactions walked to the snapshots of their days."""
+    t = Tables(spark, data_dir)
+    flagged = ED.flagged_transactions(ED.apply_edits(t.ledger_txns, t.edit_log))
+    return ED.follow_link(ED.transactions_for_link(flagged), _snapshots(t), "snapshot_transactions")
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return Q.data_quality_report(t.ledger_txns, L.backfill_exchange_rate(t.ledger_txns, t.candles_15m), t.bank_txns, t.invest_txns)
