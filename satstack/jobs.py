@@ -108,22 +108,40 @@ def daily_close_from_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- ledger -----------------------------------------------------------------
 
-def _normalizer(source: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return L.normalize_source(Tables(spark, data_dir).export_rows, source)
-
-    job.__name__ = f"normalize_{source.lower()}"
-    job.__doc__ = f"Accepted {source} export rows in ledger form."
-    return job
-
-
-normalize_strike = _normalizer("Strike")
-normalize_coinbase = _normalizer("Coinbase")
-normalize_cashapp = _normalizer("CashApp")
-normalize_sparrow = _normalizer("Sparrow")
-normalize_exodus = _normalizer("Exodus")
-normalize_gemini = _normalizer("Gemini")
-normalize_ibit = _normalizer("IBIT")
+def normalize_strike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted Strike export rows in ledger form, keyed by upload and row."""
+    return L.normalize_source(Tables(spark, data_dir).export_rows, "Strike")
+
+
+def normalize_coinbase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted Coinbase export rows in ledger form, keyed by upload and row."""
+    return L.normalize_source(Tables(spark, data_dir).export_rows, "Coinbase")
+
+
+def normalize_cashapp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted CashApp export rows in ledger form, keyed by upload and row."""
+    return L.normalize_source(Tables(spark, data_dir).export_rows, "CashApp")
+
+
+def normalize_sparrow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted Sparrow export rows in ledger form, keyed by upload and row."""
+    return L.normalize_source(Tables(spark, data_dir).export_rows, "Sparrow")
+
+
+def normalize_exodus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted Exodus export rows in ledger form, keyed by upload and row."""
+    return L.normalize_source(Tables(spark, data_dir).export_rows, "Exodus")
+
+
+def normalize_gemini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted Gemini export rows in ledger form, keyed by upload and row."""
+    return L.normalize_source(Tables(spark, data_dir).export_rows, "Gemini")
+
+
+def normalize_ibit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted IBIT export rows in ledger form, keyed by upload and row."""
+    return L.normalize_source(Tables(spark, data_dir).export_rows, "IBIT")
+
 
 
 def load_strike_master(spark: SparkSession, data_dir: str) -> DataFrame:
