@@ -26,7 +26,10 @@ from satstack.plans import rewards as RW
 from satstack.plans import tax as TX
 from satstack.plans import snapshots as S
 from satstack.sources import payloads as P
+from satstack.session import new_run_dir
 from satstack.sources.tables import Tables
+from satstack.streaming import build as BUILD
+from satstack.streaming import ingest as ST
 
 # Snapshot horizon and reporting end used by the published reports.
 SNAPSHOT_AS_OF = dt.date(2026, 1, 1)
@@ -446,3 +449,46 @@ def follow_link(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return Q.data_quality_report(t.ledger_txns, L.backfill_exchange_rate(t.ledger_txns, t.candles_15m), t.bank_txns, t.invest_txns)
+
+
+# ---- streams and the scheduled build ----------------------------------------
+
+def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the daily price stream over the landed price pages until caught up."""
+    run = new_run_dir(spark, "stream_daily_prices")
+    q = ST.stream_daily_prices(spark, data_dir, f"{run}/store", f"{run}/checkpoint", glob="price_pages.parquet")
+    q.awaitTermination()
+    return ST.stored_candles(spark, f"{run}/store")
+
+
+def stream_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the card-reward stream over the landed transfer pages until caught up."""
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "stream_rewards")
+    q = ST.stream_rewards(spark, data_dir, f"{run}/store", f"{run}/checkpoint", t.export_rows, t.candles_1m,
+                          glob="transfer_pages.parquet")
+    q.awaitTermination()
+    return ST.stored_rewards(spark, f"{run}/store")
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One four-hourly refresh over everything landed so far; returns the ledger."""
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "incremental_refresh")
+    return ST.incremental_refresh(
+        spark, data_dir, data_dir, f"{run}/store", f"{run}/checkpoint", t.candles_1m, t.candles_15m,
+        exports_glob="export_rows.parquet", pages_glob="transfer_pages.parquet",
+    )
+
+
+def scheduled_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewards, ledger, snapshots and source summary written as tables.
+
+    Returns one row per published table with its path and row count.
+    """
+    return BUILD.scheduled_build(spark, data_dir, new_run_dir(spark, "scheduled_build"), SNAPSHOT_AS_OF)
+
+
+def multi_asset_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return S.multi_asset_snapshots(t.ledger_txns, _closes(t), t.asset_prices, SNAPSHOT_AS_OF)

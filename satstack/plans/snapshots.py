@@ -62,7 +62,10 @@ def daily_snapshots(ledger: DataFrame, closes: DataFrame, as_of, keys: list[str]
     daily = daily.withColumn("cumulative_btc_holdings", F.sum("net_btc_change").over(running)).withColumn(
         "cumulative_cost_basis", F.sum("usd_spent_today").over(running)
     )
-    priced = daily.join(F.broadcast(closes.select("date", F.col("close").alias("closing_price_usd"))), "date", "left")
+    close_keys = ["date"] + [k for k in keys if k in closes.columns]
+    priced = daily.join(
+        F.broadcast(closes.select(*close_keys, F.col("close").alias("closing_price_usd"))), close_keys, "left"
+    )
     value = F.col("cumulative_btc_holdings").cast("double") * F.col("closing_price_usd")
     priced = priced.withColumn("portfolio_value_usd", value)
     prev = F.lag("portfolio_value_usd").over(Window.partitionBy(*keys).orderBy("date"))
@@ -146,3 +149,17 @@ def dca_monthly(ledger: DataFrame) -> DataFrame:
         "portfolio_id", "month", "buy_count", usd.alias("usd_spent"), btc.alias("btc_bought"),
         F.when(btc != 0, usd / btc).alias("avg_price_usd"),
     )
+
+
+def multi_asset_snapshots(ledger: DataFrame, btc_closes: DataFrame, asset_prices: DataFrame, as_of) -> DataFrame:
+    """Daily snapshots with the held asset as an extra key.
+
+    Ledger rows carry their ``asset`` (bitcoin when the column is absent);
+    closes are bitcoin's daily closes and the traded symbols' closes, one
+    row per asset and day (calendar-bounded, broadcast).
+    """
+    rows = ledger if "asset" in ledger.columns else ledger.withColumn("asset", F.lit("BTC"))
+    closes = btc_closes.select(F.lit("BTC").alias("asset"), "date", "close").unionByName(
+        asset_prices.groupBy(F.col("symbol").alias("asset"), "date").agg(F.max("close").alias("close"))
+    )
+    return daily_snapshots(rows, closes, as_of, keys=["portfolio_id", "asset"])
