@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from satstack.session import ensure_utc
 
@@ -27,3 +28,18 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "bigint": T.LongType(), "long": T.LongType(), "int": T.IntegerType(),
+    "double": T.DoubleType(), "timestamp": T.TimestampType(), "date": T.DateType(), "boolean": T.BooleanType(),
+}
+
+
+def schema_of(ddl: str) -> T.StructType:
+    """A flat schema from ``"name type, ..."`` text, without a Spark session."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _SIMPLE_TYPES[type_name], True))
+    return T.StructType(fields)
