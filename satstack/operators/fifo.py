@@ -13,7 +13,8 @@ later Buys.  Matching Sell j with Buys is then the overlap of
 merged in one ordered pass, and each segment between breakpoints is one
 (Sell, Buy) piece.  No pair of rows is ever enumerated.
 
-Quantities are ``decimal(28,8)`` (satoshis), so the arithmetic is exact.
+Quantities are whole units (satoshis for bitcoin) in ``bigint``, so the
+running sums and differences are exact.
 """
 
 from __future__ import annotations
@@ -21,17 +22,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-QTY = "decimal(38,8)"
+QTY = "bigint"
 
 
 def fifo_match(trades: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
     """Pieces of FIFO matching.
 
-    ``trades``: rows with ``side`` ('buy' or 'sell'), ``qty`` (> 0) and any
+    ``trades``: rows with ``side`` ('buy' or 'sell'), ``qty`` (whole units, > 0) and any
     payload columns, ordered within ``keys`` by ``order_cols`` (Buys before
     Sells on equal time must be encoded in ``order_cols``).  Returns one row
     per piece: keys, ``sell`` and ``buy`` (structs of the trade rows; ``buy``
-    null for unmatched sold quantity) and ``quantity`` (decimal).
+    null for unmatched sold quantity) and ``quantity`` (whole units).
     """
     payload = [c for c in trades.columns if c not in keys]
     t = trades.withColumn("_row", F.struct(*payload)).withColumn("qty", F.col("qty").cast(QTY))
@@ -56,7 +57,9 @@ def fifo_match(trades: DataFrame, keys: list[str], order_cols: list[str]) -> Dat
         )
     )
     # Descending running frames: "the first buy/sell ending at or after here".
-    desc = Window.partitionBy(*keys).orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame includes the peers at the same position, so a Buy and a
+    # Sell ending together see each other.
+    desc = Window.partitionBy(*keys).orderBy(F.col("_pos").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     asc = Window.partitionBy(*keys).orderBy("_pos")
     seg = (
         points.withColumn("_nb", F.last("_buy", ignorenulls=True).over(desc))

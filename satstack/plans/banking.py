@@ -202,7 +202,7 @@ def monthly_cash_flow(cls: DataFrame, spend: DataFrame, ledger: DataFrame) -> Da
         btc.alias("bitcoin_purchases"),
         net.alias("net_savings"),
         F.when(income != 0, net / income * 100).alias("savings_rate_pct"),
-        (F.coalesce(F.col("contrib"), F.lit(0)).cast("decimal(38,8)") + F.coalesce(F.col("btc"), F.lit(0))).cast("double").alias("total_allocation_to_assets"),
+        (F.coalesce(F.col("contrib"), F.lit(0)).cast("decimal(28,8)") + F.coalesce(F.col("btc"), F.lit(0)).cast("decimal(28,8)")).cast("double").alias("total_allocation_to_assets"),
     )
 
 

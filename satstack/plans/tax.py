@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from satstack.operators.fifo import fifo_match
+
+SATS_PER_BTC = 100_000_000
 from satstack.plans.banking import INTEREST_MARKER, WAGE_MARKERS, _contains_any, _or_zero
 
 
@@ -18,17 +20,17 @@ def fifo_capital_gains(ledger: DataFrame) -> DataFrame:
     trades = ledger.filter(
         F.col("type").isin("Buy", "Sell")
         & F.col("timestamp").isNotNull()
-        & (F.col("amount_btc") > 0)
+        & (F.round(F.col("amount_btc") * SATS_PER_BTC) > 0)
         & F.col("amount_usd").isNotNull()
     ).select(
         "portfolio_id",
         F.when(F.col("type") == "Buy", "buy").otherwise("sell").alias("side"),
-        F.col("amount_btc").alias("qty"),
+        F.round(F.col("amount_btc") * SATS_PER_BTC).cast("bigint").alias("qty"),
         "id", "timestamp", "amount_btc", "amount_usd",
         F.when(F.col("type") == "Buy", 0).otherwise(1).alias("_rank"),
     )
     pieces = fifo_match(trades, ["portfolio_id"], ["timestamp", "_rank", "id", "amount_btc", "amount_usd"])
-    q = F.col("quantity").cast("double")
+    q = F.col("quantity") / F.lit(SATS_PER_BTC)
     cost = q * F.col("buy.amount_usd") / F.col("buy.amount_btc")
     proceeds = q * F.col("sell.amount_usd") / F.col("sell.amount_btc")
     acq, disp = F.col("buy.timestamp"), F.col("sell.timestamp")
