@@ -8,68 +8,96 @@ bought quantity before the Sell, the disposed position after Sell j is
     D_j = Q_j + min(0, min over Sells i <= j of (B_i - Q_i)),
 
 a running minimum, so oversold quantity is dropped instead of consuming
-later Buys.  Matching Sell j with Buys is then the overlap of
-``[D_{j-1}, D_j)`` with the Buy intervals: the breakpoints of both kinds are
-merged in one ordered pass, and each segment between breakpoints is one
-(Sell, Buy) piece.  No pair of rows is ever enumerated.
+later Buys.  A Sell's matched stretch is ``[D_{j-1}, D_j)``.
+
+Two levels keep every window small, however many trades one portfolio has:
+running sums and minima run per (key, chunk) - a chunk is a contiguous
+stretch of the order, such as one day - and the chunk offsets come from a
+window over one row per chunk.
+
+Matching is then two point-in-interval lookups (``operators.intervals``):
+a piece of (Sell, Buy) starts either at the Sell's start, which lies in one
+Buy interval, or at a Buy's start strictly inside a Sell interval.  No pair
+of trades is ever enumerated.
 
 Quantities are whole units (satoshis for bitcoin) in ``bigint``, so the
-running sums and differences are exact.
+sums and differences are exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from satstack.operators.intervals import interval_lookup
+
 QTY = "bigint"
+# Bucket width on the quantity axis: 0.1 BTC in satoshis.
+DEFAULT_WIDTH = 10_000_000
+
+
+def _prefix(trades: DataFrame, keys: list[str], chunk: str, order_cols: list[str]) -> DataFrame:
+    """Adds global ``_b``, ``_q`` and the Sell bounds ``_d0``, ``_d``."""
+    zero = F.lit(0).cast(QTY)
+    is_buy = F.col("side") == "buy"
+    local = Window.partitionBy(*keys, chunk).orderBy(*order_cols)
+    run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prior = local.rowsBetween(Window.unboundedPreceding, -1)
+    t = trades.withColumn("_lb", F.sum(F.when(is_buy, F.col("qty")).otherwise(zero)).over(run)).withColumn(
+        "_lq", F.sum(F.when(~is_buy, F.col("qty")).otherwise(zero)).over(run)
+    )
+    x = F.when(~is_buy, F.col("_lb") - F.col("_lq"))
+    t = t.withColumn("_lx", F.min(x).over(run)).withColumn("_lx_prev", F.min(x).over(prior))
+
+    chunks = t.groupBy(*keys, chunk).agg(
+        F.sum(F.when(is_buy, F.col("qty")).otherwise(zero)).alias("_tb"),
+        F.sum(F.when(~is_buy, F.col("qty")).otherwise(zero)).alias("_tq"),
+        F.min("_lx").alias("_mloc"),
+    )
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_boff", F.coalesce(F.sum("_tb").over(before), zero)).withColumn(
+        "_qoff", F.coalesce(F.sum("_tq").over(before), zero)
+    )
+    chunks = chunks.withColumn("_pmin", F.min(F.col("_boff") - F.col("_qoff") + F.col("_mloc")).over(before))
+    t = t.join(chunks.select(*keys, chunk, "_boff", "_qoff", "_pmin"), [*keys, chunk])
+
+    shift = F.col("_boff") - F.col("_qoff")
+    t = t.withColumn("_b", F.col("_boff") + F.col("_lb")).withColumn("_q", F.col("_qoff") + F.col("_lq"))
+    mn = F.least(F.col("_pmin"), shift + F.col("_lx"))
+    mn_prev = F.least(F.col("_pmin"), shift + F.col("_lx_prev"))
+    d = F.col("_q") + F.least(zero, F.coalesce(mn, zero))
+    d0 = (F.col("_q") - F.col("qty")) + F.least(zero, F.coalesce(mn_prev, zero))
+    return t.withColumn("_d", F.when(~is_buy, d)).withColumn("_d0", F.when(~is_buy, d0))
 
 
-def fifo_match(trades: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
+def fifo_match(trades: DataFrame, keys: list[str], chunk: Column, order_cols: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
     """Pieces of FIFO matching.
 
-    ``trades``: rows with ``side`` ('buy' or 'sell'), ``qty`` (whole units, > 0) and any
-    payload columns, ordered within ``keys`` by ``order_cols`` (Buys before
-    Sells on equal time must be encoded in ``order_cols``).  Returns one row
-    per piece: keys, ``sell`` and ``buy`` (structs of the trade rows; ``buy``
-    null for unmatched sold quantity) and ``quantity`` (whole units).
+    ``trades``: rows with ``side`` ('buy' or 'sell'), ``qty`` (whole units,
+    > 0) and payload columns, ordered within ``keys`` by ``order_cols``.
+    ``chunk`` must not decrease along that order (for example the trade's
+    day when the order starts with the time).  Returns one row per piece:
+    keys, ``sell`` and ``buy`` (structs of the payload; ``buy`` null for
+    unmatched sold quantity) and ``quantity`` (whole units).
     """
     payload = [c for c in trades.columns if c not in keys]
-    t = trades.withColumn("_row", F.struct(*payload)).withColumn("qty", F.col("qty").cast(QTY))
-    run = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prior = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    is_buy = F.col("side") == "buy"
-    zero = F.lit(0).cast(QTY)
-    t = t.withColumn("_b", F.sum(F.when(is_buy, F.col("qty")).otherwise(zero)).over(run)).withColumn(
-        "_q", F.sum(F.when(~is_buy, F.col("qty")).otherwise(zero)).over(run)
-    )
-    x = F.when(~is_buy, F.col("_b") - F.col("_q"))
-    t = t.withColumn("_mn", F.min(x).over(run)).withColumn("_mn_prev", F.min(x).over(prior))
-    d = F.col("_q") + F.least(zero, F.col("_mn"))
-    d_prev = (F.col("_q") - F.col("qty")) + F.least(zero, F.coalesce(F.col("_mn_prev"), zero))
-    sells = t.filter(~is_buy).withColumn("_d", d).withColumn("_d0", d_prev)
-    buys = t.filter(is_buy)
-
-    # Breakpoints: each Buy's end and each non-empty Sell's end.
-    points = buys.select(*keys, F.col("_b").alias("_pos"), F.col("_row").alias("_buy"), F.lit(None).cast(t.schema["_row"].dataType).alias("_sell")).unionByName(
-        sells.filter(F.col("_d") > F.col("_d0")).select(
-            *keys, F.col("_d").alias("_pos"), F.lit(None).cast(t.schema["_row"].dataType).alias("_buy"), F.col("_row").alias("_sell")
-        )
-    )
-    # Descending running frames: "the first buy/sell ending at or after here".
-    # A range frame includes the peers at the same position, so a Buy and a
-    # Sell ending together see each other.
-    desc = Window.partitionBy(*keys).orderBy(F.col("_pos").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    asc = Window.partitionBy(*keys).orderBy("_pos")
-    seg = (
-        points.withColumn("_nb", F.last("_buy", ignorenulls=True).over(desc))
-        .withColumn("_ns", F.last("_sell", ignorenulls=True).over(desc))
-        .withColumn("_prev", F.coalesce(F.lag("_pos").over(asc), zero))
+    t = trades.withColumn("_row", F.struct(*payload)).withColumn("qty", F.col("qty").cast(QTY)).withColumn("_chunk", chunk)
+    t = _prefix(t, keys, "_chunk", order_cols)
+    row_type = t.schema["_row"].dataType
+    buys = t.filter(F.col("side") == "buy").select(
+        *keys, (F.col("_b") - F.col("qty")).alias("_bs"), F.col("_b").alias("_be"), F.col("_row").alias("buy")
     )
-    matched = seg.filter((F.col("_pos") > F.col("_prev")) & F.col("_nb").isNotNull() & F.col("_ns").isNotNull()).select(
-        *keys, F.col("_ns").alias("sell"), F.col("_nb").alias("buy"), (F.col("_pos") - F.col("_prev")).alias("quantity")
+    sells = t.filter(F.col("side") == "sell").select(
+        *keys, "_d0", "_d", "qty", F.col("_row").alias("sell")
     )
+    # (a) Pieces starting at a Sell's start: the Buy interval holding it.
+    a = interval_lookup(sells.filter(F.col("_d") > F.col("_d0")), "_d0", buys, "_bs", "_be", keys, width, ["_be", "buy"])
+    a = a.select(*keys, "sell", "buy", (F.least("_d", "_be") - F.col("_d0")).alias("quantity"))
+    # (b) Pieces starting at a Buy's start strictly inside a Sell interval.
+    s_iv = sells.select(*keys, (F.col("_d0") + 1).alias("_lo"), F.col("_d").alias("_hi"), "sell")
+    b = interval_lookup(buys, "_bs", s_iv, "_lo", "_hi", keys, width, ["_hi", "sell"]).filter(F.col("sell").isNotNull())
+    b = b.select(*keys, "sell", "buy", (F.least("_hi", "_be") - F.col("_bs")).alias("quantity"))
     unmatched = sells.withColumn("_un", F.col("qty") - (F.col("_d") - F.col("_d0"))).filter(F.col("_un") > 0).select(
-        *keys, F.col("_row").alias("sell"), F.lit(None).cast(t.schema["_row"].dataType).alias("buy"), F.col("_un").alias("quantity")
+        *keys, "sell", F.lit(None).cast(row_type).alias("buy"), F.col("_un").alias("quantity")
     )
-    return matched.unionByName(unmatched)
+    return a.filter(F.col("buy").isNotNull()).unionByName(b).unionByName(unmatched)

@@ -29,7 +29,8 @@ def fifo_capital_gains(ledger: DataFrame) -> DataFrame:
         "id", "timestamp", "amount_btc", "amount_usd",
         F.when(F.col("type") == "Buy", 0).otherwise(1).alias("_rank"),
     )
-    pieces = fifo_match(trades, ["portfolio_id"], ["timestamp", "_rank", "id", "amount_btc", "amount_usd"])
+    order = ["timestamp", "_rank", "id", "amount_btc", "amount_usd"]
+    pieces = fifo_match(trades, ["portfolio_id"], F.to_date("timestamp"), order)
     q = F.col("quantity") / F.lit(SATS_PER_BTC)
     cost = q * F.col("buy.amount_usd") / F.col("buy.amount_btc")
     proceeds = q * F.col("sell.amount_usd") / F.col("sell.amount_btc")
