@@ -63,3 +63,18 @@ def test_rounding_to_quarter_hours(spark):
     df = spark.createDataFrame(rows, "t string").select(F.to_timestamp("t").alias("t"))
     got = [r[0] for r in df.select(round_quarter_hour(F.col("t"))).collect()]
     assert got == [dt.datetime(2024, 1, 1, 10, 0), dt.datetime(2024, 1, 1, 10, 15), dt.datetime(2024, 1, 2, 0, 0), None]
+
+
+def test_reading_export_csv_files(spark, tmp_path):
+    # Made-up CashApp export file with a header row.
+    f = tmp_path / "cashapp_2024_01.csv"
+    f.write_text(
+        "tx_time,raw_type,amount_btc,amount_usd,rate,fee,fee_currency,notes,ref_id\n"
+        "2024-01-05 14:03:22 UTC,Bitcoin Buy,0.00744826,\"$203.54\",\"$27,315.44\",$0.85,USD,,a1\n"
+        "2024-01-06 09:00:00 UTC,Bitcoin Buy,--,$1.00,,,,,a2\n"
+    )
+    rows = L.read_export_csv(spark, [str(f)], "CashApp", portfolio_id=9, upload_id=3)
+    assert [(r["row_no"], r["ref_id"]) for r in rows.orderBy("row_no").collect()] == [(1, "a1"), (2, "a2")]
+    norm = {r["row_no"]: r for r in L.normalize_exports(rows).collect()}
+    assert norm[1]["reason"] is None and norm[1]["amount_usd"] == 203.54 and norm[1]["exchange_rate"] == 27315.44
+    assert norm[2]["reason"] == "bad_amount"
