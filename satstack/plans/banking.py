@@ -225,14 +225,16 @@ def personal_inflation(monthly: DataFrame) -> DataFrame:
     w = Window.partitionBy("portfolio_id", "category").orderBy("month_start")
     trail = w.rowsBetween(-2, 0)
     # Months before the first month hold no spending: they count as 0.
-    g = g.withColumn("cur", F.sum("total_spent").over(trail) / 3).withColumn(
-        "cur_btc", F.sum("btc_equivalent_spent").over(trail) / 3
+    usd = F.col("total_spent").cast("decimal(20,2)")
+    btc = F.col("btc_equivalent_spent").cast(f"decimal(38,{FINE_SCALE})")
+    g = g.withColumn("cur", F.sum(usd).over(trail).cast("double") / 3).withColumn(
+        "cur_btc", F.sum(btc).over(trail).cast("double") / 3
     )
     valid_prior = F.add_months(F.col("month_start"), -14) >= F.col("first")
     g = g.withColumn("prior", F.when(valid_prior, F.lag("cur", 12).over(w))).withColumn(
         "prior_btc", F.when(valid_prior, F.lag("cur_btc", 12).over(w))
     )
-    month_total = F.sum("total_spent").over(Window.partitionBy("portfolio_id", "month_start"))
+    month_total = F.sum(usd).over(Window.partitionBy("portfolio_id", "month_start")).cast("double")
     month = F.date_format("month_start", "yyyy-MM")
     return g.select(
         "portfolio_id", "category", month.alias("month"),
@@ -248,9 +250,10 @@ def personal_inflation(monthly: DataFrame) -> DataFrame:
 def personal_inflation_rate(inflation: DataFrame, cpi_monthly: DataFrame) -> DataFrame:
     """Spending-weighted personal rate beside the official CPI year-on-year change."""
     ok = F.col("weight_in_budget").isNotNull() & F.col("yoy_change_pct").isNotNull()
+    fine = f"decimal(38,{FINE_SCALE})"
     agg = inflation.groupBy("portfolio_id", "month").agg(
-        F.sum(F.when(ok, F.col("weight_in_budget") * F.col("yoy_change_pct"))).alias("_wx"),
-        F.sum(F.when(ok, F.col("weight_in_budget"))).alias("_w"),
+        F.sum(F.when(ok, F.col("weight_in_budget") * F.col("yoy_change_pct")).cast(fine)).cast("double").alias("_wx"),
+        F.sum(F.when(ok, F.col("weight_in_budget")).cast(fine)).cast("double").alias("_w"),
     )
     cpi = cpi_monthly.select(F.date_format("month", "yyyy-MM").alias("month"), F.add_months("month", -12).alias("_prev"), "cpi_index")
     prev = cpi_monthly.select(F.col("month").alias("_prev"), F.col("cpi_index").alias("_prev_idx"))
@@ -283,7 +286,7 @@ def spending_anomalies(spend: DataFrame, monthly: DataFrame, new_after_days: int
     )
     g = _category_month_grid(monthly)
     w = Window.partitionBy("portfolio_id", "category").orderBy("month_start")
-    prior3 = F.sum("total_spent").over(w.rowsBetween(-3, -1)) / 3
+    prior3 = F.sum(F.col("total_spent").cast("decimal(20,2)")).over(w.rowsBetween(-3, -1)).cast("double") / 3
     spikes = (
         g.withColumn("_p3", prior3)
         .filter((F.add_months("month_start", -3) >= F.col("first")) & (F.col("total_spent") > 2 * F.col("_p3")))
