@@ -115,10 +115,12 @@ def classified(bank_txns: DataFrame, accounts: DataFrame) -> DataFrame:
 def with_btc_equivalent(rows: DataFrame, closes: DataFrame, amount_col: str = "amount") -> DataFrame:
     """Adds ``close_usd`` (that day's close) and ``btc_equivalent`` = |amount| / close.
 
-    ``closes`` has one row per calendar day, so the broadcast is bounded.
+    ``closes`` has one row per calendar day; adaptive execution broadcasts it
+    once its measured size is under the broadcast threshold, and shuffles
+    otherwise.
     """
     c = closes.select("date", F.col("close").alias("close_usd"))
-    j = rows.join(F.broadcast(c), "date", "left")
+    j = rows.join(c, "date", "left")
     return j.withColumn("btc_equivalent", F.when(F.col("close_usd") != 0, F.abs(F.col(amount_col)) / F.col("close_usd")))
 
 
@@ -260,7 +262,7 @@ def personal_inflation_rate(inflation: DataFrame, cpi_monthly: DataFrame) -> Dat
     cpi = cpi.join(prev, "_prev", "left").select(
         "month", F.when(F.col("_prev_idx").isNotNull(), (F.col("cpi_index") / F.col("_prev_idx") - 1) * 100).alias("official_cpi_yoy_pct")
     )
-    j = agg.join(F.broadcast(cpi), "month", "left")
+    j = agg.join(cpi, "month", "left")
     rate = F.when(F.col("_w") != 0, F.col("_wx") / F.col("_w"))
     return j.select("portfolio_id", "month", rate.alias("personal_rate_pct"), "official_cpi_yoy_pct",
                     (rate - F.col("official_cpi_yoy_pct")).alias("gap_pct"))

@@ -83,7 +83,7 @@ def daily_closes(candles: DataFrame, pair: str = BTC_PAIR) -> DataFrame:
     """``(date, close)`` of one pair's daily candle table, one row per date.
 
     The result has one row per calendar day, a size bounded by the calendar,
-    which is what makes broadcasting it into per-day joins safe.
+    so joins against it are normally broadcast by adaptive execution.
     """
     return (
         candles.filter(F.col("pair") == pair)

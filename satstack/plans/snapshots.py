@@ -42,8 +42,8 @@ def daily_activity(ledger: DataFrame, keys: list[str] = ["portfolio_id"]) -> Dat
 def daily_snapshots(ledger: DataFrame, closes: DataFrame, as_of, keys: list[str] = ["portfolio_id"]) -> DataFrame:
     """One row per key and day from the first transaction date to ``as_of``.
 
-    ``closes`` is ``(date, close)`` with one row per day (calendar-bounded,
-    broadcast).  Value is holdings times that day's close, with no forward
+    ``closes`` is ``(date, close)`` with one row per day: calendar-bounded,
+    so adaptive execution normally broadcasts it after measuring it.  Value is holdings times that day's close, with no forward
     fill; the daily return compares with the previous day's value.
     """
     activity = daily_activity(ledger, keys)
@@ -64,7 +64,7 @@ def daily_snapshots(ledger: DataFrame, closes: DataFrame, as_of, keys: list[str]
     )
     close_keys = ["date"] + [k for k in keys if k in closes.columns]
     priced = daily.join(
-        F.broadcast(closes.select(*close_keys, F.col("close").alias("closing_price_usd"))), close_keys, "left"
+        closes.select(*close_keys, F.col("close").alias("closing_price_usd")), close_keys, "left"
     )
     value = F.col("cumulative_btc_holdings").cast("double") * F.col("closing_price_usd")
     priced = priced.withColumn("portfolio_value_usd", value)
@@ -156,7 +156,7 @@ def multi_asset_snapshots(ledger: DataFrame, btc_closes: DataFrame, asset_prices
 
     Ledger rows carry their ``asset`` (bitcoin when the column is absent);
     closes are bitcoin's daily closes and the traded symbols' closes, one
-    row per asset and day (calendar-bounded, broadcast).
+    row per asset and day (calendar-bounded).
     """
     rows = ledger if "asset" in ledger.columns else ledger.withColumn("asset", F.lit("BTC"))
     closes = btc_closes.select(F.lit("BTC").alias("asset"), "date", "close").unionByName(
