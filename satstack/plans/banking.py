@@ -260,6 +260,7 @@ def personal_inflation_rate(inflation: DataFrame, cpi_monthly: DataFrame) -> Dat
     cpi = cpi.join(prev, "_prev", "left").select(
         "month", F.when(F.col("_prev_idx").isNotNull(), (F.col("cpi_index") / F.col("_prev_idx") - 1) * 100).alias("official_cpi_yoy_pct")
     )
+    # One row per calendar month of the index: a calendar-bounded side.
     j = agg.join(F.broadcast(cpi), "month", "left")
     rate = F.when(F.col("_w") != 0, F.col("_wx") / F.col("_w"))
     return j.select("portfolio_id", "month", rate.alias("personal_rate_pct"), "official_cpi_yoy_pct",

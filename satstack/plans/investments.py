@@ -96,6 +96,7 @@ def investment_holdings(inv: DataFrame, asset_prices: DataFrame, as_of) -> DataF
         F.coalesce(F.sum(_qty_delta()), F.lit(0).cast(QTY)).cast("double").alias("quantity"),
         F.coalesce(F.sum(F.when(F.col("action") == "buy", -F.col("amount_usd")).cast(QTY)), F.lit(0).cast(QTY)).cast("double").alias("cost_basis_usd"),
     )
+    # One row per symbol of the market price table: a bounded side.
     j = agg.join(F.broadcast(latest_closes(asset_prices, as_of)), "symbol", "left")
     mv = F.col("quantity") * F.col("last_close")
     return j.select(

@@ -105,6 +105,7 @@ def financial_transactions(ledger: DataFrame, bank_eq: DataFrame, inv: DataFrame
     )
     bank = bank_eq.select("portfolio_id", F.lit("bank").alias("domain"), "date", F.col("amount").alias("amount_usd"), "btc_equivalent")
     c = closes.select("date", F.col("close").alias("_close"))
+    # One row per calendar day: a calendar-bounded side.
     invest = inv.join(F.broadcast(c), "date", "left").select(
         "portfolio_id", F.lit("investment").alias("domain"), "date", "amount_usd",
         F.when(F.col("_close") != 0, F.abs("amount_usd") / F.col("_close")).alias("btc_equivalent"),
