@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 from satstack.operators.intervals import interval_lookup
 
 QTY = "bigint"
-# Bucket width on the quantity axis: 0.1 BTC in satoshis.
-DEFAULT_WIDTH = 10_000_000
+# Bucket width on the quantity axis, in average Buy sizes of the key: about
+# this many Buy intervals share a bucket, however small the trades are.
+BUYS_PER_BUCKET = 4
 
 
 def _prefix(trades: DataFrame, keys: list[str], chunk: str, order_cols: list[str]) -> DataFrame:
@@ -70,7 +71,7 @@ def _prefix(trades: DataFrame, keys: list[str], chunk: str, order_cols: list[str
     return t.withColumn("_d", F.when(~is_buy, d)).withColumn("_d0", F.when(~is_buy, d0))
 
 
-def fifo_match(trades: DataFrame, keys: list[str], chunk: Column, order_cols: list[str], width: int = DEFAULT_WIDTH) -> DataFrame:
+def fifo_match(trades: DataFrame, keys: list[str], chunk: Column, order_cols: list[str]) -> DataFrame:
     """Pieces of FIFO matching.
 
     ``trades``: rows with ``side`` ('buy' or 'sell'), ``qty`` (whole units,
@@ -84,17 +85,21 @@ def fifo_match(trades: DataFrame, keys: list[str], chunk: Column, order_cols: li
     t = trades.withColumn("_row", F.struct(*payload)).withColumn("qty", F.col("qty").cast(QTY)).withColumn("_chunk", chunk)
     t = _prefix(t, keys, "_chunk", order_cols)
     row_type = t.schema["_row"].dataType
-    buys = t.filter(F.col("side") == "buy").select(
-        *keys, (F.col("_b") - F.col("qty")).alias("_bs"), F.col("_b").alias("_be"), F.col("_row").alias("buy")
+    sizes = t.filter(F.col("side") == "buy").groupBy(*keys).agg(
+        F.greatest(F.lit(1), F.ceil(F.avg("qty") * BUYS_PER_BUCKET)).cast(QTY).alias("_w")
     )
-    sells = t.filter(F.col("side") == "sell").select(
-        *keys, "_d0", "_d", "qty", F.col("_row").alias("sell")
+    buys = t.filter(F.col("side") == "buy").join(sizes, keys).select(
+        *keys, "_w", (F.col("_b") - F.col("qty")).alias("_bs"), F.col("_b").alias("_be"), F.col("_row").alias("buy")
     )
+    sells = t.filter(F.col("side") == "sell").join(sizes, keys, "left").select(
+        *keys, F.coalesce(F.col("_w"), F.lit(1).cast(QTY)).alias("_w"), "_d0", "_d", "qty", F.col("_row").alias("sell")
+    )
+    width = "_w"
     # (a) Pieces starting at a Sell's start: the Buy interval holding it.
     a = interval_lookup(sells.filter(F.col("_d") > F.col("_d0")), "_d0", buys, "_bs", "_be", keys, width, ["_be", "buy"])
     a = a.select(*keys, "sell", "buy", (F.least("_d", "_be") - F.col("_d0")).alias("quantity"))
     # (b) Pieces starting at a Buy's start strictly inside a Sell interval.
-    s_iv = sells.select(*keys, (F.col("_d0") + 1).alias("_lo"), F.col("_d").alias("_hi"), "sell")
+    s_iv = sells.select(*keys, "_w", (F.col("_d0") + 1).alias("_lo"), F.col("_d").alias("_hi"), "sell")
     b = interval_lookup(buys, "_bs", s_iv, "_lo", "_hi", keys, width, ["_hi", "sell"]).filter(F.col("sell").isNotNull())
     b = b.select(*keys, "sell", "buy", (F.least("_hi", "_be") - F.col("_bs")).alias("quantity"))
     unmatched = sells.withColumn("_un", F.col("qty") - (F.col("_d") - F.col("_d0"))).filter(F.col("_un") > 0).select(
