@@ -28,3 +28,22 @@ def test_kpis_read_only_needed_columns(spark, sf001):
 def test_no_fact_window_on_one_partition(spark, sf001):
     for name in ["account_balance", "investment_value_history", "net_worth_snapshots", "spending_by_category"]:
         assert "SinglePartition" not in plan(getattr(jobs, name)(spark, sf001)), name
+
+
+def test_fifo_windows_are_chunked(spark, sf001):
+    p = plan(jobs.fifo_capital_gains(spark, sf001))
+    specs = [part for line in p.splitlines() for part in line.split("windowspecdefinition(")[1:]]
+    assert specs
+    for spec in specs:
+        # Raw trades are windowed per (portfolio, day); the one-row-per-day
+        # chunk table per portfolio, ordered by day.
+        first, second = [x.strip() for x in spec.split(",")[:2]]
+        assert first.startswith("portfolio_id") and second.startswith("_chunk"), spec
+
+
+def test_asof_join_keeps_probes_out_of_windows(spark, sf001):
+    p = plan(jobs.price_rewards_asof(spark, sf001))
+    specs = [part for line in p.splitlines() for part in line.split("windowspecdefinition(")[1:]]
+    assert specs
+    # Windows run over lookup rows per time bucket, or over the per-bucket table.
+    assert all(spec.startswith("_rb") for spec in specs)
