@@ -85,7 +85,7 @@ def fifo_match(trades: DataFrame, keys: list[str], chunk: Column, order_cols: li
     t = trades.withColumn("_row", F.struct(*payload)).withColumn("qty", F.col("qty").cast(QTY)).withColumn("_chunk", chunk)
     t = _prefix(t, keys, "_chunk", order_cols)
     row_type = t.schema["_row"].dataType
-    sizes = t.filter(F.col("side") == "buy").groupBy(*keys).agg(
+    sizes = trades.filter(F.col("side") == "buy").groupBy(*keys).agg(
         F.greatest(F.lit(1), F.ceil(F.avg("qty") * BUYS_PER_BUCKET)).cast(QTY).alias("_w")
     )
     buys = t.filter(F.col("side") == "buy").join(sizes, keys).select(
