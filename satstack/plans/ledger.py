@@ -216,7 +216,9 @@ def backfill_exchange_rate(ledger: DataFrame, candles_15m: DataFrame) -> DataFra
         F.col("timestamp").alias("_qh"), F.col("close").alias("_close")
     )
     rows = with_rounded_timestamp(ledger).withColumn("_qh", F.unix_seconds("rounded_timestamp"))
-    joined = rows.join(closes, "_qh", "left")
+    # One row per quarter hour (96 a day): a calendar-bounded side, so the
+    # ledger, the largest table, is never shuffled for this lookup.
+    joined = rows.join(F.broadcast(closes), "_qh", "left")
     return joined.select(
         *[F.coalesce("exchange_rate", "_close").alias(c) if c == "exchange_rate" else F.col(c) for c in LEDGER_COLUMNS],
         "rounded_timestamp",
