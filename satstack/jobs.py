@@ -64,6 +64,7 @@ def _quotes(t: Tables) -> DataFrame:
 
 
 def parse_ohlc_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per candle entry of every good OHLC page, with its page and position."""
     t = Tables(spark, data_dir)
     return P.parse_ohlc_pages(t.price_pages).select(
         "request_id", "pos", "size", "timestamp", "open", "high", "low", "close", "vwap", "volume", "trade_count", "last"
@@ -71,41 +72,50 @@ def parse_ohlc_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ohlc_page_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each good OHLC page, the next request's cursor and whether paging is done."""
     return P.ohlc_page_cursor(Tables(spark, data_dir).price_pages)
 
 
 def payload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed response that must stop its ingestion run before anything is written."""
     t = Tables(spark, data_dir)
     return P.payload_errors(t.price_pages, t.transfer_pages)
 
 
 def get_current_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spot price per pair from the latest good ticker response."""
     return _quotes(Tables(spark, data_dir))
 
 
 def parse_transfer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per transfer object of every good transfer page, with defaults for missing fields."""
     return P.parse_transfer_pages(Tables(spark, data_dir).transfer_pages)
 
 
 def ingest_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily candle table after replaying all landed OHLC pages from an empty store."""
     return _candles(Tables(spark, data_dir))
 
 
 def new_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each landed OHLC page, the complete candles that no earlier page brought."""
     return PR.new_candles(Tables(spark, data_dir).price_pages)
 
 
 def candle_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair, the latest stored candle time or the configured start."""
     t = Tables(spark, data_dir)
     pairs = t.price_pages.filter(F.col("endpoint") == "OHLC")
     return PR.candle_watermark(pairs, _candles(t))
 
 
 def dedupe_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per pair and minute of the one-minute candles, with the number of copies."""
     return PR.dedupe_candles(Tables(spark, data_dir).candles_1m)
 
 
 def daily_close_from_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes derived from the quarter-hour candles."""
     return PR.daily_close_from_intraday(Tables(spark, data_dir).candles_15m)
 
 
@@ -148,33 +158,40 @@ def normalize_ibit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_strike_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All Strike export uploads as one table, exactly as uploaded."""
     return L.load_master(Tables(spark, data_dir).export_rows, "Strike")
 
 
 def load_sparrow_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All Sparrow export uploads as one table, exactly as uploaded."""
     return L.load_master(Tables(spark, data_dir).export_rows, "Sparrow")
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows the ledger build refuses, with the reason and a count per upload and reason."""
     return L.quarantine(Tables(spark, data_dir).export_rows)
 
 
 def round_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger timestamp rounded to the nearest quarter hour, and its UTC date."""
     return L.round_timestamps(Tables(spark, data_dir).ledger_txns)
 
 
 def backfill_exchange_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with missing rates filled from the quarter-hour close of the rounded time."""
     t = Tables(spark, data_dir)
     return L.backfill_exchange_rate(t.ledger_txns, t.candles_15m)
 
 
 def filter_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger filtered by the filter panel's saved selection."""
     return L.filter_transactions(
         Tables(spark, data_dir).ledger_txns, PANEL_SOURCES, PANEL_TYPES, PANEL_START, PANEL_END
     )
 
 
 def transaction_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The explorer's filtered transactions with each row's return at the spot price."""
     t = Tables(spark, data_dir)
     rows = L.filter_transactions(t.ledger_txns, EXPLORER_SOURCES, EXPLORER_TYPES, EXPLORER_START, EXPLORER_END)
     return M.with_returns(rows, _quotes(t))
@@ -187,63 +204,77 @@ def _snapshots(t: Tables) -> DataFrame:
 
 
 def daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily holdings, cost basis, value and return of every portfolio up to the as-of date."""
     return _snapshots(Tables(spark, data_dir))
 
 
 def performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and day: value against cost basis, profit and return."""
     return S.performance_series(_snapshots(Tables(spark, data_dir)))
 
 
 def accumulation_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and day: bitcoin held and dollars invested so far."""
     return S.accumulation_series(_snapshots(Tables(spark, data_dir)))
 
 
 def unrealized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and day: market value less cumulative cost basis."""
     return S.unrealized_pnl(_snapshots(Tables(spark, data_dir)))
 
 
 def drawdown_and_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and day: drawdown from the running peak and a seven-row mean of value."""
     return S.drawdown_and_rolling(_snapshots(Tables(spark, data_dir)))
 
 
 def snapshot_growth_since_inception(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and day: growth since the first snapshot with a value."""
     return S.growth_since_inception(_snapshots(Tables(spark, data_dir)))
 
 
 def dca_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and month of Buys: count, dollars, bitcoin and average price."""
     return S.dca_monthly(Tables(spark, data_dir).ledger_txns)
 
 
 # ---- metrics ----------------------------------------------------------------
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's live figures per portfolio at the spot price."""
     t = Tables(spark, data_dir)
     return M.portfolio_kpis(t.ledger_txns, _quotes(t))
 
 
 def total_profit_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio, profit at spot of each of the five priced sources."""
     t = Tables(spark, data_dir)
     return M.total_profit_by_source(t.ledger_txns, _quotes(t))
 
 
 def source_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and source present: Buys less Sells at the spot price."""
     t = Tables(spark, data_dir)
     return M.source_profit(t.ledger_txns, _quotes(t))
 
 
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and source: first and last transaction, counts, Buy totals and kind."""
     return M.source_summary(Tables(spark, data_dir).ledger_txns)
 
 
 def classify_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source name in the ledger with its kind."""
     return M.classify_sources(Tables(spark, data_dir).ledger_txns)
 
 
 def source_transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and source: the number of ledger rows."""
     return M.source_transaction_count(Tables(spark, data_dir).ledger_txns)
 
 
 def source_total_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and source: bitcoin ever bought there, valued at spot."""
     t = Tables(spark, data_dir)
     return M.source_total_value(t.ledger_txns, _quotes(t))
 
@@ -256,24 +287,29 @@ def _rewards(t: Tables) -> DataFrame:
 
 
 def reward_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card-reward account: the end of its static export history, the stored maximum and the threshold."""
     t = Tables(spark, data_dir)
     return RW.reward_watermark(t.transfer_pages, t.export_rows)
 
 
 def ingest_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card-reward table after replaying all landed transfer pages from an empty store."""
     return _rewards(Tables(spark, data_dir))
 
 
 def price_rewards_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reward priced with the close of the first minute at or after it."""
     t = Tables(spark, data_dir)
     return RW.price_rewards_asof(t.transfer_pages, t.candles_1m)
 
 
 def normalize_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingested card rewards as ledger Buys of source Gemini."""
     return L.normalize_rewards(_rewards(Tables(spark, data_dir)))
 
 
 def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted export row and ingested reward as one priced ledger."""
     t = Tables(spark, data_dir)
     return L.build_ledger(t.export_rows, _rewards(t), t.candles_15m)
 
@@ -297,25 +333,30 @@ def _monthly_spend(t: Tables) -> DataFrame:
 
 
 def normalize_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank and card rows of known accounts, signed so money in is positive, repeats numbered."""
     return _bank(Tables(spark, data_dir)).select(
         "portfolio_id", "account_id", "account_type", "date", "description", "amount", "n"
     )
 
 
 def categorize_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank row's spending category and income flag from description rules."""
     return B.categorize(_bank(Tables(spark, data_dir))).select(*B.ROW_KEY, "category", "is_income")
 
 
 def detect_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank row flagged when it moves money between the owner's accounts."""
     return B.detect_transfers(_bank(Tables(spark, data_dir))).select(*B.ROW_KEY, "is_transfer")
 
 
 def btc_equivalent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank row's amount in bitcoin at that day's close."""
     t = Tables(spark, data_dir)
     return B.with_btc_equivalent(_bank(t), _closes(t)).select(*B.ROW_KEY, "close_usd", "btc_equivalent")
 
 
 def btc_purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank row's amount in bitcoin at spot, and its historical bitcoin valued at spot."""
     t = Tables(spark, data_dir)
     eq = B.with_btc_equivalent(_bank(t), _closes(t))
     spot = M.btc_purchasing_power(eq, _quotes(t))
@@ -325,37 +366,45 @@ def btc_purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily running balance of every account, exact in cents, with days since zero."""
     return B.account_balance(_bank(Tables(spark, data_dir)), REPORT_END).drop("balance_cents")
 
 
 def spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spending per portfolio and category with shares and bitcoin equivalents."""
     return _monthly_spend(Tables(spark, data_dir))
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly income, expenses, contributions, bitcoin buys and savings rate."""
     t = Tables(spark, data_dir)
     return B.monthly_cash_flow(_classified(t), B.spending_rows(_classified(t)), t.ledger_txns)
 
 
 def personal_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio, category and month: trailing spend against a year earlier."""
     return B.personal_inflation(_monthly_spend(Tables(spark, data_dir)))
 
 
 def personal_inflation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and month: spending-weighted inflation beside the official index."""
     t = Tables(spark, data_dir)
     return B.personal_inflation_rate(B.personal_inflation(_monthly_spend(t)), t.cpi_monthly)
 
 
 def spending_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusually large charges, first-seen merchants and monthly category spikes."""
     t = Tables(spark, data_dir)
     return B.spending_anomalies(B.spending_rows(_classified(t)), _monthly_spend(t))
 
 
 def stable_transaction_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A content id for each bank row that survives re-imports."""
     return B.stable_transaction_id(_bank(Tables(spark, data_dir)))
 
 
 def learn_bank_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bank's own labels learned from descriptions and predicted for every row."""
     return CAT.learn_bank_categories(_bank(Tables(spark, data_dir))).select(*B.ROW_KEY, "predicted_label", "confidence")
 
 
@@ -375,27 +424,33 @@ def _net_worth(t: Tables) -> DataFrame:
 
 
 def normalize_investments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brokerage rows of known accounts in typed form; bitcoin rows are routed away."""
     return _inv(Tables(spark, data_dir))
 
 
 def investment_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and symbol: quantity, cost, value at the latest close and return."""
     t = Tables(spark, data_dir)
     return INV.investment_holdings(_inv(t), t.asset_prices, REPORT_END)
 
 
 def investment_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and day: value of its positions and the count of open ones."""
     return _inv_history(Tables(spark, data_dir))
 
 
 def net_worth_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and day: cash, investments and bitcoin less card debt."""
     return _net_worth(Tables(spark, data_dir))
 
 
 def total_net_worth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio: the latest day's net worth and its parts."""
     return NW.total_net_worth(_net_worth(Tables(spark, data_dir)))
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and week: net-worth change, spending, income, savings rate and flags."""
     t = Tables(spark, data_dir)
     cls = _classified(t)
     flagged = ED.flagged_transactions(ED.apply_edits(t.ledger_txns, t.edit_log))
@@ -403,6 +458,7 @@ def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def financial_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bitcoin, bank and investment rows in one view with dollar and bitcoin amounts."""
     t = Tables(spark, data_dir)
     closes = _closes(t)
     return NW.financial_transactions(t.ledger_txns, B.with_btc_equivalent(_bank(t), closes), _inv(t), closes)
@@ -411,30 +467,36 @@ def financial_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- gains, edits, quality --------------------------------------------------
 
 def fifo_capital_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Sell matched first in, first out to earlier Buys, with gains and holding periods."""
     return TX.fifo_capital_gains(Tables(spark, data_dir).ledger_txns)
 
 
 def tax_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio and year: wages, dividends, interest and realised gains."""
     t = Tables(spark, data_dir)
     return TX.tax_year_summary(_bank(t), _inv(t), TX.fifo_capital_gains(t.ledger_txns))
 
 
 def apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger row with its latest user flag and review notes."""
     t = Tables(spark, data_dir)
     return ED.apply_edits(t.ledger_txns, t.edit_log)
 
 
 def apply_setting_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active state of accounts and sources after the latest user edits."""
     t = Tables(spark, data_dir)
     return ED.apply_setting_edits(t.fin_accounts, t.ledger_txns, t.edit_log)
 
 
 def get_flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review queue: transactions currently flagged by a user."""
     t = Tables(spark, data_dir)
     return ED.flagged_transactions(ED.apply_edits(t.ledger_txns, t.edit_log))
 
 
 def transaction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All properties of the transactions named by any transaction edit."""
     t = Tables(spark, data_dir)
     return ED.transaction_detail(t.ledger_txns, ED.edited_transaction_ids(t.edit_log))
 
@@ -447,6 +509,7 @@ def follow_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pass or fail row per data-quality check."""
     t = Tables(spark, data_dir)
     return Q.data_quality_report(t.ledger_txns, L.backfill_exchange_rate(t.ledger_txns, t.candles_15m), t.bank_txns, t.invest_txns)
 
@@ -490,5 +553,6 @@ def scheduled_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_asset_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily snapshots with the held asset as an extra key (bitcoin and traded symbols)."""
     t = Tables(spark, data_dir)
     return S.multi_asset_snapshots(t.ledger_txns, _closes(t), t.asset_prices, SNAPSHOT_AS_OF)
