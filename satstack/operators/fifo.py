@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from satstack.operators.intervals import interval_lookup
+from satstack.session import reliable_checkpoint
 
 QTY = "bigint"
 # Bucket width on the quantity axis, in average Buy sizes of the key: about
@@ -83,7 +84,8 @@ def fifo_match(trades: DataFrame, keys: list[str], chunk: Column, order_cols: li
     """
     payload = [c for c in trades.columns if c not in keys]
     t = trades.withColumn("_row", F.struct(*payload)).withColumn("qty", F.col("qty").cast(QTY)).withColumn("_chunk", chunk)
-    t = _prefix(t, keys, "_chunk", order_cols)
+    # The windowed frame feeds five branches below; materialise it once.
+    t = reliable_checkpoint(_prefix(t, keys, "_chunk", order_cols))
     row_type = t.schema["_row"].dataType
     sizes = trades.filter(F.col("side") == "buy").groupBy(*keys).agg(
         F.greatest(F.lit(1), F.ceil(F.avg("qty") * BUYS_PER_BUCKET)).cast(QTY).alias("_w")

@@ -55,3 +55,16 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def reliable_checkpoint(df):
+    """Materialises ``df`` under the shared checkpoint folder and cuts its lineage.
+
+    Used where one expensive intermediate result feeds several branches of a
+    plan; a lost executor then rereads the files instead of recomputing.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return df.checkpoint(eager=True)

@@ -30,7 +30,11 @@ def test_no_fact_window_on_one_partition(spark, sf001):
         assert "SinglePartition" not in plan(getattr(jobs, name)(spark, sf001)), name
 
 
-def test_fifo_windows_are_chunked(spark, sf001):
+def test_fifo_windows_are_chunked(spark, sf001, monkeypatch):
+    from satstack.operators import fifo
+
+    # Keep the windows in the plan instead of reading them back from a checkpoint.
+    monkeypatch.setattr(fifo, "reliable_checkpoint", lambda df: df)
     p = plan(jobs.fifo_capital_gains(spark, sf001))
     specs = [part for line in p.splitlines() for part in line.split("windowspecdefinition(")[1:]]
     assert specs
