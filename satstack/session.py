@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,23 +19,12 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for written tables and stream checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  On a
-    local master without either setting, a fresh folder is created and set, so
-    tests and single-machine runs work; on a cluster the setting is required.
+    ``spark.checkpoint.dir`` names it, or else the context's checkpoint folder.
+    Where neither is set, it lies in the session's warehouse, which a cluster
+    shares as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if path:
-        return path.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="satstack-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
-        return path
-    raise RuntimeError(
-        "spark.checkpoint.dir must name a shared folder for written tables"
-    )
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
