@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from satstack.session import reliable_checkpoint
+from satstack.llm.steps import finished
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
@@ -21,14 +21,14 @@ def components(links: DataFrame) -> DataFrame:
     the smallest node of their component.  Links stay a table throughout.
     """
     ordered = lambda df: df.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    edges = reliable_checkpoint(ordered(links.select(F.col("a").alias("u"), F.col("b").alias("v"))))
+    edges = finished(ordered(links.select(F.col("a").alias("u"), F.col("b").alias("v"))))
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = ordered(_to_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
         near = _to_smallest(large)
         small = near.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(near.select("u", F.col("m").alias("v")))
-        edges = reliable_checkpoint(ordered(small))
+        edges = finished(ordered(small))
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break

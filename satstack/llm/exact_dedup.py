@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from satstack.session import reliable_checkpoint
+from satstack.llm.steps import finished
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -76,7 +76,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     the join back to the documents is one that Spark can split where one digest
     has very many rows.
     """
-    digests = reliable_checkpoint(
+    digests = finished(
         docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
     )
     index.add(digests)

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from satstack.llm.components import components
+from satstack.llm.steps import finished
 from satstack.llm.textbytes import MULTIPLIER, Words, mix, shingles, text_groups, utf8
-from satstack.session import reliable_checkpoint
 
 WORDS, PERCENT = 5, 75
 SKETCH, SKETCH_PARTS = 1 << 20, 64
@@ -119,7 +119,7 @@ def _whole_sets(words: int):
 def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose whole sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = reliable_checkpoint(
+    sets = finished(
         texts.join(rows.join(needed, "key").select("id", "key"), "id").select("key", "text").mapInArrow(_whole_sets(words), "key long, set array<long>")
     )
     both = pairs.join(sets.select(F.col("key").alias("b"), F.col("set").alias("theirs")), "b").join(
@@ -140,30 +140,30 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     levels = docs.sparkSession.sparkContext.broadcast(gram_levels(texts, words))
-    found = reliable_checkpoint(texts.mapInArrow(_first_grams(words, percent, levels), "id long, size long, key long, grams array<long>"))
+    found = finished(texts.mapInArrow(_first_grams(words, percent, levels), "id long, size long, key long, grams array<long>"))
     full = found.filter("size > 0")
-    rows = reliable_checkpoint(full.groupBy("key").agg(F.min("id").alias("id")))
+    rows = finished(full.groupBy("key").agg(F.min("id").alias("id")))
     entries = full.join(rows.select("id"), "id").select("key", "size", F.explode("grams").alias("gram"))
     columns = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("size", "key")).alias("one")).filter("n > 1")
-    matrix = reliable_checkpoint(entries.join(columns.select("gram", "one"), "gram"))
+    matrix = finished(entries.join(columns.select("gram", "one"), "gram"))
 
     fits = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
-    first = reliable_checkpoint(
+    first = finished(
         matrix.filter((F.col("key") != F.col("one.key")) & fits(F.col("size"), F.col("one.size")))
         .select(F.least("key", "one.key").alias("a"), F.greatest("key", "one.key").alias("b")).distinct()
     )
-    links = reliable_checkpoint(_linked(first, texts, rows, words, percent))
+    links = finished(_linked(first, texts, rows, words, percent))
     group = components(links).withColumnRenamed("node", "key")
     grouped = matrix.join(group, "key", "left").select("gram", "key", "size", F.coalesce("component", "key").alias("component"))
     mixed = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("gram")
-    left = reliable_checkpoint(grouped.join(mixed, "gram", "left_semi"))
+    left = finished(grouped.join(mixed, "gram", "left_semi"))
     other = left.select("gram", F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
     rest = (
         left.withColumnRenamed("key", "a").join(other, "gram")
         .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("component_b")) & fits(F.col("size"), F.col("size_b")))
         .select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
     )
-    more = _linked(reliable_checkpoint(rest), texts, rows, words, percent)
+    more = _linked(finished(rest), texts, rows, words, percent)
     group = components(links.unionByName(more)).withColumnRenamed("node", "key")
     smallest = rows.join(group, "key", "left").select("key", "id", F.coalesce("component", "key").alias("component"))
     named = smallest.join(smallest.groupBy("component").agg(F.min("id").alias("component_id")).hint("merge"), "component").select("key", "component_id")

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from satstack.llm.steps import finished
 from satstack.llm.textbytes import BLOCK_BYTES, MULTIPLIER, _byte_codes, mix, text_groups, utf8
-from satstack.session import reliable_checkpoint
 
 LENGTH = 400
 GRAM = 128
@@ -199,7 +199,7 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     ``texts`` has the columns ``id`` and ``text``, without null texts.  A run
     that is not ``lone`` stands for equal ones that are known to repeat.
     """
-    runs = reliable_checkpoint(texts.mapInArrow(runs_of(length, gram), RUNS)).withColumn("lone", F.lit(True))
+    runs = finished(texts.mapInArrow(runs_of(length, gram), RUNS)).withColumn("lone", F.lit(True))
     found = None
     for step in (*STEPS, None):
         kinds = runs.groupBy("bucket", "run").agg(
@@ -217,7 +217,7 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
                 .agg(F.collect_list(F.struct("one.lo", "one.n", "one.anchor", "bucket", lone.alias("lone"))).alias("runs"))
             )
             pieces = texts.join(open_runs, "id").select("id", "text", "runs")
-            runs = reliable_checkpoint(pieces.mapInArrow(split_runs(length, step), f"{RUNS}, lone boolean"))
+            runs = finished(pieces.mapInArrow(split_runs(length, step), f"{RUNS}, lone boolean"))
     return found
 
 

@@ -25,7 +25,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from satstack.session import new_run_dir, reliable_checkpoint
+from satstack.llm.steps import finished
+from satstack.session import new_run_dir
 
 CHUNK = 1 << 20
 GZIP = 31
@@ -127,11 +128,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     others are revisits of it.  A null ``html`` counts as empty.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = reliable_checkpoint(pages.select("page_id", F.sha2("html", 256).alias("digest")))
+    digests = finished(pages.select("page_id", F.sha2("html", 256).alias("digest")))
     last = digests.groupBy("digest").agg(F.max("page_id").alias("response"))
     revisits = digests.join(last.hint("merge"), "digest").filter("page_id <> response").select("page_id", F.col("response").alias("refers_to"))
     rows = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
-    return reliable_checkpoint(rows.mapInArrow(_write(folder), "archive string"))
+    return finished(rows.mapInArrow(_write(folder), "archive string"))
 
 
 def _normalise(folder: str):
@@ -162,7 +163,7 @@ def _normalise(folder: str):
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrites each named archive with one gzip member per record and an offset index; returns the new names."""
-    return reliable_checkpoint(archives.mapInArrow(_normalise(folder), "archive string"))
+    return finished(archives.mapInArrow(_normalise(folder), "archive string"))
 
 
 def _read(folder: str):
