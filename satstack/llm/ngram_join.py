@@ -7,7 +7,9 @@ n-grams that two documents share.  Only entries that can matter are formed:
 * with the n-grams of every set ordered from rare to frequent, two sets that
   are similar enough share one of their first few, so only those columns are
   multiplied;
-* pairs whose sizes alone rule the similarity out are dropped.
+* the overlap counted there must make up for the columns left out, which can
+  add no more than their number; pairs below that bound, which follows from the
+  two sizes, are dropped.
 
 A column is first multiplied with one of its documents.  Documents that this
 links are one component, and only pairs that could still join two components
@@ -116,6 +118,22 @@ def _whole_sets(words: int):
     return scan
 
 
+def _overlaps(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of rows whose first n-grams overlap enough, from one entry (a, b, size_a, size_b) for each column.
+
+    All but the first n-grams of a set are fewer than ``percent`` of it.  Of two
+    sets, the one whose first n-grams end earlier in the common order has all
+    that it shares with the other up to there among the other's first as well.
+    """
+    x, y = F.col("size_a"), F.col("size_b")
+    up = lambda part, whole: F.floor((part + whole - 1) / whole)
+    shared = up((x + y) * percent, F.lit(100 + percent))
+    least = shared - up(F.greatest(x, y) * percent, F.lit(100)) + 1
+    fits = F.least(x, y) * 100 >= F.greatest(x, y) * percent
+    counted = entries.filter(fits).groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("n"))
+    return counted.filter(F.col("n") >= least).select("a", "b")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose whole sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -144,26 +162,19 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     full = found.filter("size > 0")
     rows = finished(full.groupBy("key").agg(F.min("id").alias("id")))
     entries = full.join(rows.select("id"), "id").select("key", "size", F.explode("grams").alias("gram"))
-    columns = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("size", "key")).alias("one")).filter("n > 1")
-    matrix = finished(entries.join(columns.select("gram", "one"), "gram"))
+    columns = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "size")).alias("one")).filter("n > 1")
+    matrix = finished(entries.join(columns.select("gram", F.col("one.key").alias("a"), F.col("one.size").alias("size_a")), "gram"))
 
-    fits = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
-    first = finished(
-        matrix.filter((F.col("key") != F.col("one.key")) & fits(F.col("size"), F.col("one.size")))
-        .select(F.least("key", "one.key").alias("a"), F.greatest("key", "one.key").alias("b")).distinct()
-    )
+    stars = matrix.filter("key <> a").select("a", F.col("key").alias("b"), "size_a", F.col("size").alias("size_b"))
+    first = finished(_overlaps(stars, percent))
     links = finished(_linked(first, texts, rows, words, percent))
     group = components(links).withColumnRenamed("node", "key")
     grouped = matrix.join(group, "key", "left").select("gram", "key", "size", F.coalesce("component", "key").alias("component"))
     mixed = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("gram")
     left = finished(grouped.join(mixed, "gram", "left_semi"))
-    other = left.select("gram", F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-    rest = (
-        left.withColumnRenamed("key", "a").join(other, "gram")
-        .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("component_b")) & fits(F.col("size"), F.col("size_b")))
-        .select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
-    )
-    more = _linked(finished(rest), texts, rows, words, percent)
+    one, other = (left.select("gram", F.col("key").alias(k), F.col("size").alias(f"size_{k}"), F.col("component").alias(f"component_{k}")) for k in "ab")
+    rest = _overlaps(one.join(other, "gram").filter("a < b and component_a <> component_b"), percent)
+    more = finished(_linked(finished(rest.join(first, ["a", "b"], "left_anti")), texts, rows, words, percent))
     group = components(links.unionByName(more)).withColumnRenamed("node", "key")
     smallest = rows.join(group, "key", "left").select("key", "id", F.coalesce("component", "key").alias("component"))
     named = smallest.join(smallest.groupBy("component").agg(F.min("id").alias("component_id")).hint("merge"), "component").select("key", "component_id")
