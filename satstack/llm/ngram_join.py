@@ -66,12 +66,12 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             total[part] = total.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.float64)
-    levels = [np.log2(1 + x).astype(np.uint8).tobytes() for x in total.values()]
+    levels = [np.minimum(8 * np.log2(1 + x), 255).astype(np.uint8).tobytes() for x in total.values()]
     yield pa.RecordBatch.from_pydict({"part": pa.array(list(total), pa.int32()), "levels": pa.array(levels, pa.binary())})
 
 
 def gram_levels(texts: DataFrame, words: int) -> np.ndarray:
-    """About how often n-grams occur in the whole corpus, as powers of two by hash; a table of fixed size."""
+    """About how often n-grams occur in the whole corpus, as eighths of powers of two by hash; a table of fixed size."""
     parts = texts.mapInArrow(_count_grams(words), "part int, counts binary").repartition(SKETCH_PARTS, "part")
     rows = parts.mapInArrow(_add_counts, "part int, levels binary").collect()
     levels = np.zeros((SKETCH_PARTS, SKETCH // SKETCH_PARTS), np.uint8)
@@ -175,8 +175,15 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     one, other = (left.select("gram", F.col("key").alias(k), F.col("size").alias(f"size_{k}"), F.col("component").alias(f"component_{k}")) for k in "ab")
     rest = _overlaps(one.join(other, "gram").filter("a < b and component_a <> component_b"), percent)
     more = finished(_linked(finished(rest.join(first, ["a", "b"], "left_anti")), texts, rows, words, percent))
-    group = components(links.unionByName(more)).withColumnRenamed("node", "key")
-    smallest = rows.join(group, "key", "left").select("key", "id", F.coalesce("component", "key").alias("component"))
+    joined = more
+    for end in "ab":  # only links between components are left
+        known = group.select(F.col("key").alias(end), F.col("component").alias("to"))
+        joined = joined.join(known, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
+    merged = components(joined.distinct()).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    smallest = (
+        rows.join(group, "key", "left").select("key", "id", F.coalesce("component", "key").alias("component"))
+        .join(merged, "component", "left").select("key", "id", F.coalesce("merged", "component").alias("component"))
+    )
     named = smallest.join(smallest.groupBy("component").agg(F.min("id").alias("component_id")).hint("merge"), "component").select("key", "component_id")
     return found.join(named, (found["key"] == named["key"]) & (found["size"] > 0), "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
