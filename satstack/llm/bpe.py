@@ -37,7 +37,7 @@ CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 #: Chunks remembered by one Python worker before it starts afresh.
-MOST_CHUNKS = 700_000
+MOST_CHUNKS = 250_000
 
 
 def _byte_letters() -> dict[str, int]:
