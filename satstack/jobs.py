@@ -556,3 +556,31 @@ def multi_asset_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily snapshots with the held asset as an extra key (bitcoin and traded symbols)."""
     t = Tables(spark, data_dir)
     return S.multi_asset_snapshots(t.ledger_txns, _closes(t), t.asset_prices, SNAPSHOT_AS_OF)
+
+
+# ---- manual entries ---------------------------------------------------------
+
+def record_bank_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classified bank rows with the bank transactions that users typed in; those without an amount stay out."""
+    t = Tables(spark, data_dir)
+    typed = t.manual_entries.filter((F.col("domain") == "bank") & F.col("amount_usd").isNotNull())
+    entries = typed.select(
+        "account_id", F.to_date(F.coalesce("timestamp", "entered_at")).alias("date"), "description", F.col("amount_usd").alias("amount")
+    )
+    return B.record_bank_transactions(_classified(t), entries)
+
+
+def record_manual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with the bitcoin transactions that users typed in, and one row with a reason for each refused one."""
+    t = Tables(spark, data_dir)
+    entries = t.manual_entries.filter(F.col("domain") == "bitcoin").select(
+        F.col("entry_id").cast("string").alias("entry_id"), "portfolio_id", "timestamp", "type", "amount_btc", "amount_usd",
+        "exchange_rate", F.lit(None).cast("double").alias("fee_usd"), "notes",
+    )
+    now = F.lit(SNAPSHOT_AS_OF).cast("timestamp")
+    ledger, rejects = ED.record_manual_transactions(t.ledger_txns, entries, now=now)
+    refused = rejects.select(
+        "portfolio_id", F.col("entry_id").alias("id"), "timestamp", F.lit("Manual").alias("source"), "type", "amount_btc", "amount_usd",
+        "exchange_rate", F.lit(None).cast("double").alias("fee_btc"), "fee_usd", "notes", F.col("reason").alias("rejected_reason"),
+    )
+    return ledger.withColumn("rejected_reason", F.lit(None).cast("string")).unionByName(refused)

@@ -307,23 +307,20 @@ def stable_transaction_id(bank: DataFrame) -> DataFrame:
 
 
 def record_bank_transactions(bank: DataFrame, entries: DataFrame) -> DataFrame:
-    """Appends manually entered rows (``account_id, date, description, amount``).
+    """Appends manually entered rows (``account_id, date, description, amount``) to classified bank rows.
 
-    Entries are normalised like exports: the account must exist (its
-    portfolio and type are taken from the existing rows' accounts), income
-    is money in, and a manual entry is never a transfer.
+    Existing rows keep their flags.  The account of an entry must exist (its
+    portfolio and type are taken from its rows); income is money in, and a
+    manual entry is never a transfer.  Entries equal to existing rows, nulls
+    included, are numbered after them.
     """
-    accts = bank.select("account_id", "portfolio_id", "account_type").distinct()
-    e = entries.join(accts, "account_id", "inner").select(
-        "portfolio_id", "account_id", "account_type", "date",
-        clean_description(F.col("description")).alias("description"), "amount",
-    )
-    existing = bank.groupBy("account_id", "date", "description", "amount").agg(F.max("n").alias("_n0"))
-    w = Window.partitionBy("account_id", "date", "description", "amount").orderBy("description")
-    e = e.join(existing, ["account_id", "date", "description", "amount"], "left").withColumn(
-        "n", (F.coalesce("_n0", F.lit(0)) + F.row_number().over(w)).cast("int")
-    ).drop("_n0")
-    e = e.withColumn("is_income", F.col("amount") > 0).withColumn("is_transfer", F.lit(False))
-    cols = ["portfolio_id", "account_id", "account_type", "date", "description", "amount", "n"]
-    base = bank.select(*cols, F.col("amount") > 0, F.lit(False)).toDF(*cols, "is_income", "is_transfer")
-    return base.unionByName(e.select(*cols, "is_income", "is_transfer"))
+    key = ["account_id", "date", "description", "amount"]
+    accounts = bank.select("account_id", "portfolio_id", "account_type").distinct()
+    e = entries.join(accounts, "account_id").withColumn("description", clean_description(F.col("description")))
+    e = e.withColumn("n", F.row_number().over(Window.partitionBy(*key).orderBy("portfolio_id")))
+    last = bank.groupBy(*(F.col(c).alias(f"_{c}") for c in key)).agg(F.max("n").alias("_n"))
+    same = [e[c].eqNullSafe(last[f"_{c}"]) for c in key]
+    e = e.join(last, same, "left").withColumn("n", (F.coalesce("_n", F.lit(0)) + F.col("n")).cast("int"))
+    e = e.withColumn("is_income", F.coalesce(F.col("amount") > 0, F.lit(False))).withColumn("is_transfer", F.lit(False))
+    cols = ["portfolio_id", "account_id", "account_type", "date", "description", "amount", "n", "is_income", "is_transfer"]
+    return bank.select(*cols).unionByName(e.select(*cols))

@@ -30,7 +30,7 @@ def train(labelled: DataFrame, label_col: str = "bank_category") -> PipelineMode
     indexer = StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc")
     pipe = Pipeline(stages=[
         indexer,
-        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="[^a-z]+", gaps=True, toLowercase=True),
+        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}]+", gaps=True, toLowercase=True),
         HashingTF(inputCol="_tokens", outputCol="features", numFeatures=NUM_FEATURES),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
     ])
