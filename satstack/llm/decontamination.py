@@ -64,22 +64,26 @@ class ItemIndex:
         self.block_weight = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
         self.block_starts = np.searchsorted(blocks >> 32, np.arange(len(self.terms) + 1))
         self.block_rest = np.maximum.reduceat(self.rest, np.arange(0, len(ids), BLOCK_ITEMS)) if len(ids) else self.rest
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[(self.terms[np.diff(self.starts) > 0] & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+        self.maybe = _hash_bits(self.terms[np.diff(self.starts) > 0])
         grams, of = shingles(hashes, words.firsts, WORDS)
-        bounds = np.searchsorted(of, np.arange(len(ids) + 1))
-        self.parts = []
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            half = (a + b + 1) // 2
-            self.parts.append((np.unique(grams[a:half]), np.unique(grams[half:b]) if half < b else np.unique(grams[a:b])))
-
-    def search(self, words: np.ndarray, texts: np.ndarray) -> list[tuple[int, int, float, float]]:
-        """Leaks in the words of some texts, as (text, item, share of its question, share of its answer)."""
+        first = np.searchsorted(of, np.arange(len(ids) + 1))
+        half = ((first[:-1] + first[1:] + 1) // 2)[of]
+        # An item's question is part 2i and its answer part 2i + 1; a single n-gram is both.
+        both = half == first[1:][of]
+        part = np.append(2 * of + (np.arange(len(of)) >= half), 2 * of[both] + 1)
+        self.grams, gram = np.unique(np.append(grams, grams[both]), return_inverse=True)
+        gram, self.part = np.divmod(np.unique(gram * (2 * len(ids)) + part), max(1, 2 * len(ids)))
+        self.gram_starts = np.searchsorted(gram, np.arange(len(self.grams) + 1))
+        self.part_size = np.bincount(self.part, minlength=2 * len(ids))
+        self.maybe_gram = _hash_bits(self.grams)
+
+    def search(self, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Leaks in the words of some texts: text, item, share of its question and share of its answer.
+
+        A leak in two passages of a text comes twice.
+        """
         size = self.longest
-        at = np.flatnonzero(self.maybe[(words & np.uint64((1 << 20) - 1)).astype(np.int64)])
-        term = np.minimum(np.searchsorted(self.terms, words[at]), len(self.terms) - 1)
-        fits = self.terms[term] == words[at]
-        at, term = at[fits], term[fits]
+        at, term = _find(words, self.terms, self.maybe)
         # Passages are twice as long as the longest item and overlap by half, so each item lies in one.
         passage = np.concatenate([at // size, np.maximum(at // size - 1, 0)])
         hits = np.unique(passage * len(self.terms) + np.tile(term, 2))
@@ -91,17 +95,47 @@ class ItemIndex:
         owner, posting = _spread(self.block_first, entry[open_entry])
         key, of = np.unique(passage[hit][open_entry][owner] << 32 | self.item[posting], return_inverse=True)
         score = np.bincount(of, self.weight[posting], len(key)) + self.rest[key & 0xFFFFFFFF]
-        found = {}
-        for k in key[score >= THRESHOLD].tolist():
-            start, item = (k >> 32) * size, k & 0xFFFFFFFF
-            for text in np.unique(texts[start : start + 2 * size]).tolist():
-                inside = words[start : start + 2 * size][texts[start : start + 2 * size] == text]
-                grams = shingles(inside, np.array([0, len(inside)]), WORDS)[0]
-                question, answer = (np.isin(part, grams) for part in self.parts[item])
-                if np.append(question, answer).mean() >= OVERLAP and min(question.mean(), answer.mean()) >= PART_OVERLAP:
-                    best = found.get((text, item), (0.0, 0.0))
-                    found[text, item] = max(best, (float(question.mean()), float(answer.mean())))
-        return [(text, item, *shares) for (text, item), shares in found.items()]
+        return self._verified(key[score >= THRESHOLD], words, firsts)
+
+    def _verified(self, retrieved: np.ndarray, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Those of the retrieved (passage, item) that share enough n-grams, within one text."""
+        grams, text = shingles(words, firsts, WORDS)
+        at, gram = _find(grams, self.grams, self.maybe_gram)
+        place = firsts[text[at]] + at - np.searchsorted(text, text[at])
+        text = text[at]
+        hit, entry = _spread(self.gram_starts, gram)
+        place, text, item = place[hit], text[hit], self.part[entry] // 2
+        passage = place // self.longest
+        # The passage before holds the n-gram too, unless it runs over that passage's end.
+        before = (passage > 0) & (place % self.longest + np.minimum(WORDS, np.diff(firsts)[text]) <= self.longest)
+        passage = np.append(passage, passage[before] - 1)
+        text, item, entry = (np.append(x, x[before]) for x in (text, item, entry))
+        known = np.isin(passage << 32 | item, retrieved)
+        passage, text, entry = passage[known], text[known], entry[known]
+        rows = np.unique(np.stack([passage, text, self.part[entry] // 2, entry], axis=1), axis=0)
+        pairs, of = np.unique(rows[:, :3], axis=0, return_inverse=True)
+        part = self.part[rows[:, 3]] % 2
+        item = pairs[:, 2]
+        shared = [np.bincount(of[part == k], minlength=len(pairs)) for k in (0, 1)]
+        whole = [self.part_size[2 * item + k] for k in (0, 1)]
+        question, answer = (n / np.maximum(size, 1) for n, size in zip(shared, whole, strict=True))
+        leak = (sum(shared) >= OVERLAP * sum(whole)) & (np.minimum(question, answer) >= PART_OVERLAP)
+        return pairs[leak, 1], item[leak], question[leak], answer[leak]
+
+
+def _hash_bits(hashes: np.ndarray) -> np.ndarray:
+    """A table that tells for most hashes that they are not among the given ones."""
+    bits = np.zeros(1 << 20, bool)
+    bits[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+    return bits
+
+
+def _find(hashes: np.ndarray, known: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where hashes are known, and which of the sorted known ones they are."""
+    at = np.flatnonzero(bits[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)])
+    which = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
+    fits = known[which] == hashes[at]
+    return at[fits], which[fits]
 
 
 def _spread(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,11 +153,10 @@ def _search(index):
             ids = batch.column(0)
             for first, last in text_groups(offsets):
                 words = Words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], between=BETWEEN)
-                texts = np.repeat(np.arange(first, last), np.diff(words.firsts))
-                if found := items.search(words.hashes(), texts):
-                    text, item, question, answer = zip(*found, strict=True)
+                text, item, question, answer = items.search(words.hashes(), words.firsts)
+                if len(text):
                     yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(text)), pa.array(items.ids[list(item)]), pa.array(question), pa.array(answer)],
+                        [ids.take(pa.array(text + first)), pa.array(items.ids[item]), pa.array(question), pa.array(answer)],
                         names=["id", "item_id", "question_overlap", "answer_overlap"],
                     )
 
