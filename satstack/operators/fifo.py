@@ -15,12 +15,12 @@ running sums and minima run per (key, chunk) - a chunk is a contiguous
 stretch of the order, such as one day - and the chunk offsets come from a
 window over one row per chunk.
 
-Matching is then two point-in-interval lookups (``operators.intervals``):
+Matching is then two point-in-interval joins (``operators.intervals``):
 a piece of (Sell, Buy) starts either at the Sell's start, which lies in one
 Buy interval, or at a Buy's start strictly inside a Sell interval.  No pair
 of trades is ever enumerated.
 
-Quantities are whole units (satoshis for bitcoin) in ``bigint``, so the
+Quantities are whole units in ``bigint``, so the
 sums and differences are exact.
 """
 
@@ -29,13 +29,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from satstack.operators.intervals import interval_lookup
+from satstack.operators.intervals import interval_join
 from satstack.session import reliable_checkpoint
 
 QTY = "bigint"
-# Bucket width on the quantity axis, in average Buy sizes of the key: about
-# this many Buy intervals share a bucket, however small the trades are.
-BUYS_PER_BUCKET = 4
 
 
 def _prefix(trades: DataFrame, keys: list[str], chunk: str, order_cols: list[str]) -> DataFrame:
@@ -87,24 +84,18 @@ def fifo_match(trades: DataFrame, keys: list[str], chunk: Column, order_cols: li
     # The windowed frame feeds five branches below; materialise it once.
     t = reliable_checkpoint(_prefix(t, keys, "_chunk", order_cols))
     row_type = t.schema["_row"].dataType
-    sizes = trades.filter(F.col("side") == "buy").groupBy(*keys).agg(
-        F.greatest(F.lit(1), F.ceil(F.avg("qty") * BUYS_PER_BUCKET)).cast(QTY).alias("_w")
+    buys = t.filter(F.col("side") == "buy").select(
+        *keys, (F.col("_b") - F.col("qty")).alias("_bs"), F.col("_b").alias("_be"), F.col("_row").alias("buy")
     )
-    buys = t.filter(F.col("side") == "buy").join(sizes, keys).select(
-        *keys, "_w", (F.col("_b") - F.col("qty")).alias("_bs"), F.col("_b").alias("_be"), F.col("_row").alias("buy")
-    )
-    sells = t.filter(F.col("side") == "sell").join(sizes, keys, "left").select(
-        *keys, F.coalesce(F.col("_w"), F.lit(1).cast(QTY)).alias("_w"), "_d0", "_d", "qty", F.col("_row").alias("sell")
-    )
-    width = "_w"
+    sells = t.filter(F.col("side") == "sell").select(*keys, "_d0", "_d", "qty", F.col("_row").alias("sell"))
     # (a) Pieces starting at a Sell's start: the Buy interval holding it.
-    a = interval_lookup(sells.filter(F.col("_d") > F.col("_d0")), "_d0", buys, "_bs", "_be", keys, width, ["_be", "buy"])
+    a = interval_join(sells.filter(F.col("_d") > F.col("_d0")), "_d0", buys, "_bs", "_be", keys, ["_be", "buy"])
     a = a.select(*keys, "sell", "buy", (F.least("_d", "_be") - F.col("_d0")).alias("quantity"))
     # (b) Pieces starting at a Buy's start strictly inside a Sell interval.
-    s_iv = sells.select(*keys, "_w", (F.col("_d0") + 1).alias("_lo"), F.col("_d").alias("_hi"), "sell")
-    b = interval_lookup(buys, "_bs", s_iv, "_lo", "_hi", keys, width, ["_hi", "sell"]).filter(F.col("sell").isNotNull())
+    inside = sells.select(*keys, (F.col("_d0") + 1).alias("_lo"), F.col("_d").alias("_hi"), "sell")
+    b = interval_join(buys, "_bs", inside, "_lo", "_hi", keys, ["_hi", "sell"])
     b = b.select(*keys, "sell", "buy", (F.least("_hi", "_be") - F.col("_bs")).alias("quantity"))
     unmatched = sells.withColumn("_un", F.col("qty") - (F.col("_d") - F.col("_d0"))).filter(F.col("_un") > 0).select(
         *keys, "sell", F.lit(None).cast(row_type).alias("buy"), F.col("_un").alias("quantity")
     )
-    return a.filter(F.col("buy").isNotNull()).unionByName(b).unionByName(unmatched)
+    return a.unionByName(b).unionByName(unmatched)

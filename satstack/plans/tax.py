@@ -6,32 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from satstack.operators.fifo import fifo_match
-
-SATS_PER_BTC = 100_000_000
 from satstack.plans.banking import INTEREST_MARKER, WAGE_MARKERS, _contains_any, _or_zero
 
+#: Hundredths of a satoshi; a 64-bit sum of them holds many times all bitcoin there can be.
+UNITS_PER_BTC = 10**10
+
 
 def fifo_capital_gains(ledger: DataFrame) -> DataFrame:
     """Every Sell matched to the oldest remaining Buys of its portfolio.
 
     Sources are pooled; Sends and Receives are ignored; oversold quantity
-    gives one row without a Buy whose gain is the whole proceeds.
+    gives one row without a Buy whose gain is the whole proceeds.  Quantities
+    are matched in units of 1e-10 BTC; a smaller trade counts as one unit.
     """
     trades = ledger.filter(
         F.col("type").isin("Buy", "Sell")
         & F.col("timestamp").isNotNull()
-        & (F.round(F.col("amount_btc") * SATS_PER_BTC) > 0)
+        & (F.col("amount_btc") > 0)
         & F.col("amount_usd").isNotNull()
     ).select(
         "portfolio_id",
         F.when(F.col("type") == "Buy", "buy").otherwise("sell").alias("side"),
-        F.round(F.col("amount_btc") * SATS_PER_BTC).cast("bigint").alias("qty"),
+        F.greatest(F.round(F.col("amount_btc") * UNITS_PER_BTC).cast("bigint"), F.lit(1)).alias("qty"),
         "id", "timestamp", "amount_btc", "amount_usd",
         F.when(F.col("type") == "Buy", 0).otherwise(1).alias("_rank"),
     )
     order = ["timestamp", "_rank", "id", "amount_btc", "amount_usd"]
     pieces = fifo_match(trades, ["portfolio_id"], F.to_date("timestamp"), order)
-    q = F.col("quantity") / F.lit(SATS_PER_BTC)
+    q = F.col("quantity") / F.lit(UNITS_PER_BTC)
     cost = q * F.col("buy.amount_usd") / F.col("buy.amount_btc")
     proceeds = q * F.col("sell.amount_usd") / F.col("sell.amount_btc")
     acq, disp = F.col("buy.timestamp"), F.col("sell.timestamp")

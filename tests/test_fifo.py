@@ -20,7 +20,7 @@ def brute_fifo(rows):
         rs.sort(key=lambda r: (r[2], 0 if r[3] == "Buy" else 1, r[1], r[4], r[5]))
         lots = collections.deque()
         for _, rid, ts, typ, btc, usd in rs:
-            q = round(btc * 1e8)
+            q = max(1, round(btc * TX.UNITS_PER_BTC))
             if typ == "Buy":
                 lots.append([q, rid, btc, usd])
                 continue
@@ -45,7 +45,7 @@ def test_fifo_matches_lot_queue(spark, folder):
     ).fetchall()
     expected = brute_fifo(rows)
     got = TX.fifo_capital_gains(spark.read.parquet(path)).select(
-        "portfolio_id", "sell_id", "buy_id", F.round(F.col("quantity_btc") * 1e8).cast("long").alias("q")
+        "portfolio_id", "sell_id", "buy_id", F.round(F.col("quantity_btc") * TX.UNITS_PER_BTC).cast("long").alias("q")
     ).collect()
     got = sorted(((r[0], r[1], r[2], r[3]) for r in got), key=lambda r: (r[0], r[1], r[2] or "", r[3]))
     assert got == expected
@@ -62,3 +62,14 @@ def test_oversold_sell_keeps_its_quantity(spark):
     )
     # s1 takes all of b1, 0.5 is unmatched (gain = proceeds); s2 takes b2, not a lot sold short.
     assert got == [("s1", "", 0.5, 100.0), ("s1", "b1", 1.0, 100.0), ("s2", "b2", 0.5, 50.0)]
+
+
+def test_trades_of_very_different_sizes(spark):
+    # Made-up trades: one huge Buy after many tiny ones, some below a satoshi, and a Sell across all of them.
+    rows = [(1, f"b{i:03}", i, "Buy", 3e-9 if i % 3 else 0.001 * i, 1.0) for i in range(1, 300)]
+    rows += [(1, "b_huge", 300, "Buy", 50_000.0, 1e9), (1, "s_tiny", 301, "Sell", 4e-9, 1.0)]
+    rows += [(1, f"s{i:03}", 301 + i, "Sell", 0.002 * i, 1.0) for i in range(1, 150)] + [(1, "s_most", 900, "Sell", 49_000.0, 1e9)]
+    df = spark.createDataFrame(rows, "portfolio_id bigint, id string, s bigint, type string, amount_btc double, amount_usd double")
+    got = TX.fifo_capital_gains(df.withColumn("timestamp", F.timestamp_seconds("s")).drop("s")).collect()
+    pieces = sorted(((1, r.sell_id, r.buy_id, round(r.quantity_btc * TX.UNITS_PER_BTC)) for r in got), key=lambda r: (r[1], r[2] or "", r[3]))
+    assert pieces == brute_fifo(rows)
