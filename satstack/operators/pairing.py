@@ -1,9 +1,9 @@
 """One-to-one pairing of opposite legs: the k-th debit with the k-th credit.
 
 Legs are grouped by an equality key (for transfers: portfolio, date and
-absolute amount) and numbered on each side in a caller-given order; the
-pairs are an equi-join on (key, k), so no group is ever expanded into all of
-its pairs.
+absolute amount) and numbered on each side in a caller-given order.  A second
+window over (key, k) then sees both legs of a pair, so rows are shuffled once
+and never joined to themselves.
 """
 
 from __future__ import annotations
@@ -12,27 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def pair_legs(
-    rows: DataFrame,
-    group_keys: list[str],
-    side: Column,
-    order_cols: list[str],
-    row_id: str,
-    partner_ok,
-) -> DataFrame:
-    """Returns ``row_id`` of every row paired with a leg of the other side.
+def mark_pairs(rows: DataFrame, group_keys: list[str], side: Column, party: str, order_cols: list[str], name: str) -> DataFrame:
+    """Adds the boolean ``name``: whether the row pairs with a leg of the other side.
 
-    ``side`` is ``'debit'``, ``'credit'`` or null (not pairable).
-    ``partner_ok(debit_alias, credit_alias)`` is a Column condition deciding
-    whether the k-th debit and credit really pair.
+    ``side`` is ``'debit'``, ``'credit'`` or null (not pairable).  The k-th
+    debit and credit pair when their ``party`` columns differ.
     """
-    legs = rows.withColumn("_side", side).filter(F.col("_side").isNotNull())
-    w = Window.partitionBy(*group_keys, "_side").orderBy(*order_cols)
-    legs = legs.withColumn("_k", F.row_number().over(w))
-    d = legs.filter(F.col("_side") == "debit").alias("d")
-    c = legs.filter(F.col("_side") == "credit").alias("c")
-    cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"c.{k}")) for k in group_keys + ["_k"]]
-    joined = d.join(c, cond, "inner").filter(partner_ok("d", "c"))
-    return joined.select(F.col(f"d.{row_id}").alias(row_id)).unionByName(
-        joined.select(F.col(f"c.{row_id}").alias(row_id))
-    )
+    order = Window.partitionBy(*group_keys, "_side").orderBy(*order_cols)
+    legs = rows.repartition(*group_keys).withColumn("_side", side).withColumn("_k", F.row_number().over(order))
+    both = Window.partitionBy(*group_keys, "_k")
+    debit, credit = (F.max(F.when(F.col("_side") == s, F.col(party))).over(both) for s in ("debit", "credit"))
+    paired = F.col("_side").isNotNull() & F.coalesce(debit != credit, F.lit(False))
+    return legs.withColumn(name, paired).drop("_side", "_k")

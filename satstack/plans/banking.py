@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from satstack.functions.money import FINE_SCALE, cents
 from satstack.functions.time import month_key, round_quarter_hour
-from satstack.operators.pairing import pair_legs
+from satstack.operators.pairing import mark_pairs
 from satstack.operators.spine import day_spine, month_spine
 
 ROW_KEY = ["account_id", "date", "description", "amount", "n"]
@@ -93,18 +93,12 @@ def detect_transfers(bank: DataFrame) -> DataFrame:
     credit (each ordered by account, description, n) pair when their
     accounts differ.
     """
-    # The row key is unique by construction (n numbers equal rows), so its
-    # JSON text is a deterministic row id.
-    rid = F.to_json(F.struct(*ROW_KEY), {"ignoreNullFields": "false"})
-    rows = bank.withColumn("_rid", rid).withColumn("_abs", F.abs("amount"))
     side = F.when(F.col("amount") < 0, "debit").when(F.col("amount") > 0, "credit")
-    paired = pair_legs(
-        rows, ["portfolio_id", "date", "_abs"], side, ["account_id", "description", "n"], "_rid",
-        lambda d, c: F.col(f"{d}.account_id") != F.col(f"{c}.account_id"),
-    ).withColumn("_paired", F.lit(True))
-    marked = rows.join(paired, "_rid", "left")
-    is_transfer = F.coalesce(F.col("_paired"), F.lit(False)) | _contains_any(F.col("description"), TRANSFER_MARKERS)
-    return marked.withColumn("is_transfer", is_transfer).drop("_rid", "_abs", "_paired")
+    legs = mark_pairs(
+        bank.withColumn("_abs", F.abs("amount")), ["portfolio_id", "date", "_abs"], side, "account_id", ["account_id", "description", "n"], "_paired"
+    )
+    is_transfer = F.col("_paired") | _contains_any(F.col("description"), TRANSFER_MARKERS)
+    return legs.withColumn("is_transfer", is_transfer).drop("_abs", "_paired")
 
 
 def classified(bank_txns: DataFrame, accounts: DataFrame) -> DataFrame:
