@@ -84,15 +84,16 @@ def portfolio_kpis(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
 def total_profit_by_source(ledger: DataFrame, quotes: DataFrame, sources=PRICED_SOURCES) -> DataFrame:
     """Five rows per portfolio: profit of each priced source (Strike Send rule)."""
     src, typ = F.col("source"), F.col("type")
-    rows = ledger.filter(src.isin(list(sources)))
-    sbtc, susd = _signed_profit_sums(profit_sign(src, typ, F.col("notes")))
-    agg = rows.groupBy("portfolio_id", "source").agg(sbtc.alias("sb"), susd.alias("su"))
-    portfolios = ledger.select("portfolio_id").distinct()
-    names = ledger.sparkSession.createDataFrame([(s,) for s in sources], "source string")
-    grid = portfolios.crossJoin(F.broadcast(names))  # fixed five-row side
-    j = with_spot(grid.join(agg, ["portfolio_id", "source"], "left"), quotes)
-    profit = F.coalesce(profit_expr("sb", "su"), F.lit(0.0))
-    return j.select("portfolio_id", "source", profit.alias("profit_usd"))
+    sign = profit_sign(src, typ, F.col("notes"))
+    sums = []
+    for i, name in enumerate(sources):
+        sbtc, susd = _signed_profit_sums(F.when(src == name, sign))
+        sums += [sbtc.alias(f"sb{i}"), susd.alias(f"su{i}")]
+    profits = [
+        F.struct(F.lit(name).alias("source"), F.coalesce(profit_expr(f"sb{i}", f"su{i}"), F.lit(0.0)).alias("profit_usd"))
+        for i, name in enumerate(sources)
+    ]
+    return with_spot(ledger.groupBy("portfolio_id").agg(*sums), quotes).select("portfolio_id", F.inline(F.array(*profits)))
 
 
 def source_profit(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
