@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from satstack.functions.time import month_key
 from satstack.plans import banking as B
 from satstack.plans import categorizer as CAT
 from satstack.plans import edits as ED
@@ -49,6 +50,19 @@ PANEL_START = "2023-06-01 00:00:00"
 PANEL_END = "2025-06-30 23:59:59.999999"
 
 
+# Rows from which entity links are followed.
+LINK_SELECTIONS = {
+    "transaction": "flagged",
+    "source": "source in ('Strike', 'Coinbase')",
+    "snapshot": "daily_return_pct < -10",
+    "bank_transaction": "amount <= -1000",
+    "investment_transaction": "action = 'sell'",
+    "account": "is_active",
+    "category_month": "pct_of_total_spending > 50",
+    "net_worth": "daily_change_pct < -10",
+}
+
+
 # ---- prices -----------------------------------------------------------------
 
 def _candles(t: Tables) -> DataFrame:
@@ -428,6 +442,14 @@ def normalize_investments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inv(Tables(spark, data_dir))
 
 
+def investment_btc_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bitcoin trades of brokerage exports in ledger form; refused rows are written beside it with a reason."""
+    t = Tables(spark, data_dir)
+    feed, rejects = INV.bitcoin_feed(t.invest_txns, t.fin_accounts)
+    rejects.write.parquet(f"{new_run_dir(spark, 'investment_btc_feed')}/rejects")
+    return feed
+
+
 def investment_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and symbol: quantity, cost, value at the latest close and return."""
     t = Tables(spark, data_dir)
@@ -502,10 +524,19 @@ def transaction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged transactions walked to the snapshots of their days."""
+    """All six entity links walked both ways from the rows that call for review."""
     t = Tables(spark, data_dir)
-    flagged = ED.flagged_transactions(ED.apply_edits(t.ledger_txns, t.edit_log))
-    return ED.follow_link(ED.transactions_for_link(flagged), _snapshots(t), "snapshot_transactions")
+    entities = {
+        "transaction": ED.transactions_for_link(ED.apply_edits(t.ledger_txns, t.edit_log)),
+        "source": M.source_summary(t.ledger_txns),
+        "snapshot": _snapshots(t),
+        "bank_transaction": _classified(t).withColumn("month", month_key(F.col("date"))),
+        "investment_transaction": _inv(t),
+        "account": t.fin_accounts,
+        "category_month": _monthly_spend(t),
+        "net_worth": _net_worth(t),
+    }
+    return ED.follow_all_links(entities, LINK_SELECTIONS)
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,7 +586,8 @@ def scheduled_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_asset_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily snapshots with the held asset as an extra key (bitcoin and traded symbols)."""
     t = Tables(spark, data_dir)
-    return S.multi_asset_snapshots(t.ledger_txns, _closes(t), t.asset_prices, SNAPSHOT_AS_OF)
+    closes = INV.filled_closes(t.asset_prices, SNAPSHOT_AS_OF)
+    return S.multi_asset_snapshots(t.ledger_txns, _inv(t), _closes(t), closes, SNAPSHOT_AS_OF)
 
 
 # ---- manual entries ---------------------------------------------------------

@@ -7,6 +7,8 @@ latest edit of a field winning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,30 +57,44 @@ def edited_transaction_ids(edit_log: DataFrame) -> DataFrame:
     return edit_log.filter(F.col("entity") == "transaction").select("key")
 
 
-# Entity links: (left entity, right entity) -> join columns (left, right).
+# Entity links: the two entities and the columns that join them.
 LINKS = {
-    "transaction_source": (["portfolio_id", "source"], ["portfolio_id", "source"]),
-    "snapshot_transactions": (["portfolio_id", "date"], ["portfolio_id", "date"]),
-    "bank_account": (["account_id"], ["account_id"]),
-    "investment_account": (["account_id"], ["account_id"]),
-    "bank_category_month": (["portfolio_id", "category", "month"], ["portfolio_id", "category", "month"]),
-    "net_worth_snapshot": (["portfolio_id", "date"], ["portfolio_id", "date"]),
+    "transaction_source": ("transaction", "source", ["portfolio_id", "source"]),
+    "snapshot_transactions": ("snapshot", "transaction", ["portfolio_id", "date"]),
+    "bank_account": ("bank_transaction", "account", ["account_id"]),
+    "investment_account": ("investment_transaction", "account", ["account_id"]),
+    "bank_category_month": ("bank_transaction", "category_month", ["portfolio_id", "category", "month"]),
+    "net_worth_snapshot": ("net_worth", "snapshot", ["portfolio_id", "date"]),
 }
 
 
-def follow_link(selected: DataFrame, target: DataFrame, link: str, reverse: bool = False) -> DataFrame:
+def follow_link(selected: DataFrame, target: DataFrame, link: str) -> DataFrame:
     """The rows of ``target`` linked to any row of ``selected``.
 
-    ``selected`` carries the filters of the caller (it is already filtered);
-    the walk is a left-semi join on the link's columns, so the filter crosses
-    the link without multiplying target rows.  ``reverse`` walks right to left.
+    The two are the link's entities, in the order of the walk.  ``selected``
+    carries the filters of the caller; the walk is a left-semi join on the
+    link's columns, so the filter crosses the link without multiplying target
+    rows.  A null links with nothing.
+    """
+    columns = LINKS[link][2]
+    return target.join(selected.select(*columns), columns, "left_semi").select(*target.columns)
+
+
+def follow_all_links(entities: dict[str, DataFrame], selections: dict[str, str]) -> DataFrame:
+    """Every link walked both ways from the selected rows of each entity.
+
+    Returns one row per link, direction and linked row: ``link``, the entity
+    walked ``from_entity`` and ``to_entity``, and the linked row as JSON.
     """
-    left_cols, right_cols = LINKS[link]
-    if reverse:
-        left_cols, right_cols = right_cols, left_cols
-    sel = selected.select(*[F.col(a).alias(f"_k{i}") for i, a in enumerate(left_cols)]).distinct()
-    cond = [target[b].eqNullSafe(sel[f"_k{i}"]) for i, b in enumerate(right_cols)]
-    return target.join(sel, cond, "left_semi")
+    walks = []
+    for link, (left, right, _) in LINKS.items():
+        for start, end in ((left, right), (right, left)):
+            rows = follow_link(entities[start].filter(selections[start]), entities[end], link)
+            walks.append(rows.select(
+                F.lit(link).alias("link"), F.lit(start).alias("from_entity"), F.lit(end).alias("to_entity"),
+                "portfolio_id", F.to_json(F.struct(*rows.columns)).alias("linked_row"),
+            ))
+    return reduce(DataFrame.unionByName, walks)
 
 
 def transactions_for_link(ledger: DataFrame) -> DataFrame:

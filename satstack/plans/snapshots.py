@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from satstack.functions.money import BTC_SCALE
 from satstack.functions.rules import signed_btc_delta
 from satstack.functions.time import month_key, round_quarter_hour
-from satstack.operators.spine import day_spine
 
 DEC = f"decimal(28,{BTC_SCALE})"
 ACTIVITY = ["transaction_count", "btc_bought_today", "usd_spent_today", "net_btc_change", "net_cost_basis_change"]
@@ -43,29 +42,28 @@ def daily_snapshots(ledger: DataFrame, closes: DataFrame, as_of, keys: list[str]
     """One row per key and day from the first transaction date to ``as_of``.
 
     ``closes`` is ``(date, close)`` with one row per day (calendar-bounded,
-    broadcast).  Value is holdings times that day's close, with no forward
-    fill; the daily return compares with the previous day's value.
+    broadcast), or has one row per key and day.  Value is holdings times that
+    day's close, with no forward fill; the daily return compares with the
+    previous day's value.  The ledger is read once: each active day is
+    followed by the quiet days up to the next one.
     """
-    activity = daily_activity(ledger, keys)
-    starts = activity.groupBy(*keys).agg(F.min("date").alias("first_date"))
-    spine = day_spine(starts, keys, "first_date", as_of)
-    zero = F.lit(0).cast(DEC)
-    daily = spine.join(activity, [*keys, "date"], "left").select(
-        *keys,
-        "date",
-        F.coalesce("transaction_count", F.lit(0).cast("bigint")).alias("transaction_count"),
-        F.coalesce("btc_bought_today", zero).alias("btc_bought_today"),
-        F.coalesce("usd_spent_today", zero).alias("usd_spent_today"),
-        F.coalesce("net_btc_change", zero).alias("net_btc_change"),
+    end = F.to_date(F.lit(str(as_of)))
+    active = daily_activity(ledger, keys).filter(F.col("date") <= end).withColumnRenamed("date", "_active")
+    following = F.lead("_active").over(Window.partitionBy(*keys).orderBy("_active"))
+    days = active.withColumn("_last", F.coalesce(F.date_sub(following, 1), end)).withColumn(
+        "date", F.explode(F.sequence("_active", "_last"))
+    )
+    on_day = lambda c, kind: F.coalesce(F.when(F.col("date") == F.col("_active"), F.col(c)), F.lit(0).cast(kind)).alias(c)
+    daily = days.select(
+        *keys, "date", on_day("transaction_count", "bigint"), *(on_day(c, DEC) for c in ("btc_bought_today", "usd_spent_today", "net_btc_change"))
     )
     running = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     daily = daily.withColumn("cumulative_btc_holdings", F.sum("net_btc_change").over(running)).withColumn(
         "cumulative_cost_basis", F.sum("usd_spent_today").over(running)
     )
     close_keys = ["date"] + [k for k in keys if k in closes.columns]
-    priced = daily.join(
-        F.broadcast(closes.select(*close_keys, F.col("close").alias("closing_price_usd"))), close_keys, "left"
-    )
+    closes = closes.select(*close_keys, F.col("close").alias("closing_price_usd"))
+    priced = daily.join(F.broadcast(closes) if close_keys == ["date"] else closes, close_keys, "left")
     value = F.col("cumulative_btc_holdings").cast("double") * F.col("closing_price_usd")
     priced = priced.withColumn("portfolio_value_usd", value)
     prev = F.lag("portfolio_value_usd").over(Window.partitionBy(*keys).orderBy("date"))
@@ -151,15 +149,29 @@ def dca_monthly(ledger: DataFrame) -> DataFrame:
     )
 
 
-def multi_asset_snapshots(ledger: DataFrame, btc_closes: DataFrame, asset_prices: DataFrame, as_of) -> DataFrame:
-    """Daily snapshots with the held asset as an extra key.
+def multi_asset_snapshots(ledger: DataFrame, investments: DataFrame, btc_closes: DataFrame, asset_closes: DataFrame, as_of) -> DataFrame:
+    """Daily snapshots and their metrics per portfolio, held asset and day.
 
-    Ledger rows carry their ``asset`` (bitcoin when the column is absent);
-    closes are bitcoin's daily closes and the traded symbols' closes, one
-    row per asset and day (calendar-bounded, broadcast).
+    Bitcoin comes from the ledger, traded symbols from the normalised
+    brokerage rows (rewards and splits add quantity at no cost).
+    ``asset_closes`` is ``(symbol, date, close)``.
     """
-    rows = ledger if "asset" in ledger.columns else ledger.withColumn("asset", F.lit("BTC"))
+    columns = ["portfolio_id", "asset", "timestamp", "type", "notes", "amount_btc", "amount_usd"]
+    bitcoin = ledger.withColumn("asset", F.lit("BTC")).select(*columns)
+    traded = investments.filter(F.col("symbol").isNotNull() & F.col("action").isin("buy", "reward", "split", "sell")).select(
+        "portfolio_id", F.col("symbol").alias("asset"), F.col("date").cast("timestamp").alias("timestamp"),
+        F.when(F.col("action") == "sell", "Sell").otherwise("Buy").alias("type"), F.lit(None).cast("string").alias("notes"),
+        F.col("quantity").alias("amount_btc"), F.when(F.col("action") == "buy", F.abs("amount_usd")).alias("amount_usd"),
+    )
     closes = btc_closes.select(F.lit("BTC").alias("asset"), "date", "close").unionByName(
-        asset_prices.groupBy(F.col("symbol").alias("asset"), "date").agg(F.max("close").alias("close"))
+        asset_closes.select(F.col("symbol").alias("asset"), "date", "close")
+    )
+    days = daily_snapshots(bitcoin.unionByName(traded), closes, as_of, keys=["portfolio_id", "asset"])
+    profit = F.col("portfolio_value_usd") - F.col("cumulative_cost_basis")
+    return days.select(
+        "portfolio_id", "asset", "date", "transaction_count",
+        F.col("btc_bought_today").alias("quantity_bought_today"), "usd_spent_today",
+        F.col("net_btc_change").alias("net_quantity_change"), F.col("cumulative_btc_holdings").alias("cumulative_quantity"),
+        "cumulative_cost_basis", "closing_price_usd", F.col("portfolio_value_usd").alias("value_usd"), "daily_return_pct",
+        profit.alias("unrealized_pnl_usd"), F.when(F.col("cumulative_cost_basis") != 0, profit / F.col("cumulative_cost_basis") * 100).alias("return_pct"),
     )
-    return daily_snapshots(rows, closes, as_of, keys=["portfolio_id", "asset"])
