@@ -1,6 +1,8 @@
 """Licence notices recognised sentence by sentence.
 
-Normalised sentences are looked up among known licence sentences.  The sequence
+Normalised sentences are looked up among known licence sentences.  A line that
+begins with a capital may begin a sentence or go on with one, so both readings
+are looked up, and the longest known sentence counts.  The sequence
 of the identifiers found in a document is then matched against ordered rules,
 the longest first, and each identifier serves one match only.  Everything is
 DataFrame operations; the table of known sentences is a constant.
@@ -10,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Licences of the GNU project: the short name, the name in the text, and the version.
@@ -120,15 +122,20 @@ RULES = sorted(
 
 #: Sentences end at a full stop, colon or semicolon before white space, at an empty line, or before a line that begins like a sentence.
 #: "v. 2.0" is no end, " - see the file ..." begins anew, and an SPDX identifier has its line to itself.
+#: The first line break before an empty line stays with its sentence, so that its last character tells a sure end from a line's.
 SENTENCE_END = (
-    r"(?<=[.!?:;])(?<!\bv\.)(?<!SPDX-License-Identifier:)\s+|\n\s*\n|\n(?=\s*[A-Z][A-Za-z]*[a-z ])"
+    r"(?<=[.!?:;])(?<!\bv\.)(?<!SPDX-License-Identifier:)\s+|(?<=\n)\s*\n|\n(?=[^\p{L}\p{N}\n]*[A-Z][A-Za-z]*[a-z ])"
     r"|\s[-\u2013\u2014]\s(?=see\s)|\n(?=[^\p{L}\p{N}\n]*SPDX-License-Identifier:)|\n(?<=SPDX-License-Identifier:[^\n]{1,99}\n)"
 )
+SURE_ENDS = (".", "!", "?", ":", ";", "\n")
+
+#: What may stand between two words.
+GAP = r"[^\p{L}\p{N}]"
 
 
 def normalised(sentence: Column) -> Column:
     """Lower-case letters and digits, with one space for whatever else lies between them; "2.0+" is "2.0 or later"."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), r"(?<=\d\.\d)\+", " or later"), r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), r"(?<=\d\.\d)\+", " or later"), f"{GAP}+", " "))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -141,20 +148,33 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(list(SENTENCES), "name string, text string").select("name", normalised(F.col("text")).alias("sentence")).distinct()
-    starts = "|".join(sorted({r"[\s-]+".join(re.findall(r"\w+", text)[:2]) for _, text in SENTENCES}))
-    sentences = (
+    words = [re.findall(r"\w+", text) for _, text in SENTENCES]
+    starts = sorted({(some[0], some[1]) for some in words})
+    # A piece may end after a sentence's first word; each further piece brings a word at least.
+    begins = f"(?i)^{GAP}*(?:" + "|".join(f"{a}(?:{GAP}+{b}|{GAP}*$)" for a, b in starts) + ")"
+    most = max(map(len, words))
+    pieces = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .filter(F.col("text").rlike(f"(?i){starts}"))
-        .select("id", F.posexplode(F.split("text", SENTENCE_END)).alias("at", "sentence"))
-        .select("id", "at", normalised(F.col("sentence")).alias("sentence"))
+        .filter(F.col("text").rlike("(?i)" + "|".join(rf"{a}[\s-]+{b}" for a, b in starts)))
+        .select("id", F.split("text", SENTENCE_END).alias("pieces"))
+        .select("id", F.posexplode(F.transform("pieces", lambda p, i: F.when(p.rlike(begins), F.slice("pieces", i + 1, most)))).alias("at", "pieces"))
+        .filter("pieces is not null")
+    )
+    sure = F.array_position(F.transform("pieces", lambda p: F.right(p, F.lit(1)).isin(*SURE_ENDS)), True)
+    sentences = (
+        pieces.select("id", "at", "pieces", F.explode(F.sequence(F.lit(1), F.when(sure > 0, sure.cast("int")).otherwise(F.size("pieces")))).alias("n"))
+        .select("id", "at", (F.col("at") + F.col("n") - 1).alias("end"), normalised(F.array_join(F.slice("pieces", 1, F.col("n")), "\n")).alias("sentence"))
         .join(F.broadcast(known), "sentence")
     )
-    found = sentences.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "name"))).alias("found"))
-    # "name@number " for each sentence; a rule's match is marked, so that shorter rules don't use it again.
-    line = F.array_join(F.transform("found", lambda s: F.concat(s["name"], F.lit("@"), s["at"].cast("string"), F.lit(" "))), "")
+    # What lies within a longer known sentence is a part of it.
+    before = Window.partitionBy("id").orderBy("at", F.desc("end"), "name").rowsBetween(Window.unboundedPreceding, -1)
+    apart = sentences.withColumn("so_far", F.max("end").over(before)).filter("so_far is null or at > so_far")
+    found = apart.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("at", "end", "name"))).alias("found"))
+    # "name@first-last " for each sentence; a rule's match is marked, so that shorter rules don't use it again.
+    line = F.array_join(F.transform("found", lambda s: F.concat(s["name"], F.lit("@"), s["at"].cast("string"), F.lit("-"), s["end"].cast("string"), F.lit(" "))), "")
     for number, (_, names) in enumerate(RULES):
-        pattern = "".join(rf"{name}@(\d+) " for name in names.split())
-        line = F.regexp_replace(line, rf"(?<![^ ]){pattern}", f"#{number}:$1:${len(names.split())} ")
+        pattern = "".join(rf"{name}@(\d+)-(\d+) " for name in names.split())
+        line = F.regexp_replace(line, rf"(?<![^ ]){pattern}", f"#{number}:$1:${2 * len(names.split())} ")
     rules = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(names).alias("rule")) for name, names in RULES))
     match = F.split("match", ":")
     return (
