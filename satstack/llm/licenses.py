@@ -155,7 +155,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     most = max(map(len, words))
     pieces = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .filter(F.col("text").rlike("(?i)" + "|".join(rf"{a}[\s-]+{b}" for a, b in starts)))
+        .filter(F.col("text").rlike("(?i)" + "|".join(f"{a}{GAP}+{b}" for a, b in starts)))
         .select("id", F.split("text", SENTENCE_END).alias("pieces"))
         .select("id", F.posexplode(F.transform("pieces", lambda p, i: F.when(p.rlike(begins), F.slice("pieces", i + 1, most)))).alias("at", "pieces"))
         .filter("pieces is not null")
