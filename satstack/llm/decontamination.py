@@ -6,6 +6,9 @@ only its other words start a search; a block of items is read only if the
 largest weights in it could reach the threshold.  What is retrieved counts as a
 leak when most word 5-grams of the item, and enough of both its question and
 its answer, stand in the passage.
+
+One other word takes too many n-grams from a short item.  Short items are
+therefore also compared word by word, wherever an unchanged part of them stands.
 """
 
 from __future__ import annotations
@@ -20,6 +23,11 @@ from pyspark.sql import functions as F
 from satstack.llm.textbytes import WHITE_SPACE, Words, shingles, text_groups, utf8
 
 WORDS, OVERLAP, PART_OVERLAP = 5, 0.75, 0.5
+#: Items of up to so many words fall below ``OVERLAP`` when one word in the middle is another.
+SHORT = int(WORDS / (1 - OVERLAP)) + WORDS - 2
+#: Items of fewer words must stand in a text unchanged.
+EDITED = 5
+COMPARED = 1 << 15
 #: Part of an item's own score that a passage must reach.
 THRESHOLD = 0.5
 K1, B = 1.2, 0.75
@@ -76,12 +84,69 @@ class ItemIndex:
         self.gram_starts = np.searchsorted(gram, np.arange(len(self.grams) + 1))
         self.part_size = np.bincount(self.part, minlength=2 * len(ids))
         self.maybe_gram = _hash_bits(self.grams)
+        self.words, self.firsts, self.length = hashes, words.firsts, length
+        self.seeds = [seeds for size in range(1, WORDS + 1) if (seeds := self._seeds(size))]
+
+    def _seeds(self, size: int) -> tuple | None:
+        """Runs of ``size`` words, one from each half of a short item, or the whole of a very short one."""
+        half = self.length // 2
+        whole = np.flatnonzero((self.length == size) & (size < EDITED))
+        halved = np.flatnonzero((self.length >= EDITED) & (self.length <= SHORT) & (np.minimum(half, WORDS) == size))
+        item = np.concatenate([whole, halved, halved])
+        if not len(item):
+            return None
+        at = np.concatenate([np.zeros(len(whole) + len(halved), np.int64), half[halved]])
+        grams, of = shingles(self.words, self.firsts, size)
+        known, gram = np.unique(grams[np.searchsorted(of, item) + at], return_inverse=True)
+        order = np.argsort(gram, kind="stable")
+        return size, known, _hash_bits(known), np.searchsorted(gram[order], np.arange(len(known) + 1)), item[order], at[order]
 
     def search(self, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Leaks in the words of some texts: text, item, share of its question and share of its answer.
 
         A leak in two passages of a text comes twice.
         """
+        found = [self._search_long(words, firsts), *self._search_short(words, firsts)]
+        return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+    def _search_short(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Short items that stand in a text with one word changed, added or left out at most."""
+        for size, known, maybe, starts, items, offsets in self.seeds:
+            grams, text = shingles(words, firsts, size)
+            at, gram = _find(grams, known, maybe)
+            place, text = firsts[text[at]] + at - np.searchsorted(text, text[at]), text[at]
+            for first in range(0, len(at), COMPARED):
+                hit, entry = _spread(starts, gram[first : first + COMPARED])
+                for some in range(0, len(hit), COMPARED):
+                    of, seed = hit[some : some + COMPARED] + first, entry[some : some + COMPARED]
+                    yield self._compared(words, firsts, text[of], place[of] - offsets[seed], items[seed])
+
+    def _compared(self, words: np.ndarray, firsts: np.ndarray, text: np.ndarray, start: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Which items stand at the given places, by the words that are the same from their start and from their end."""
+        n, k = self.length[item], np.arange(SHORT)
+        inside = k < n[:, None]
+        want = self.words[np.minimum(self.firsts[item][:, None] + k, len(self.words) - 1)]
+        begin, end = {}, {}
+        for shift in (-1, 0, 1):
+            place = start[:, None] + shift + k
+            same = inside & (place >= firsts[text][:, None]) & (place < firsts[text + 1][:, None])
+            same &= words[np.clip(place, 0, len(words) - 1)] == want
+            begin[shift] = np.logical_and.accumulate(same, axis=1).sum(1)
+            end[shift] = np.logical_and.accumulate((same | ~inside)[:, ::-1], axis=1).sum(1) - (SHORT - n)
+        half = (n + 1) // 2
+        question, answer = np.zeros(len(n)), np.zeros(len(n))
+        leak = np.zeros(len(n), bool)
+        # A word more or less before the unchanged part moves the start, one after it the end.
+        for a, b in ((0, 0), (0, -1), (0, 1), (-1, 0), (1, 0)):
+            fits = np.where(n < EDITED, begin[a] == n, begin[a] + end[b] >= n - 1)
+            in_question = np.minimum(half, begin[a] + np.maximum(end[b] - (n - half), 0)) / half
+            in_answer = np.where(n > half, np.minimum(n - half, np.maximum(begin[a] - half, 0) + end[b]) / np.maximum(n - half, 1), 1)
+            question, answer = np.maximum(question, fits * in_question), np.maximum(answer, fits * in_answer)
+            leak |= fits
+        return text[leak], item[leak], question[leak], answer[leak]
+
+    def _search_long(self, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Items of which a passage holds enough n-grams."""
         size = self.longest
         at, term = _find(words, self.terms, self.maybe)
         # Passages are twice as long as the longest item and overlap by half, so each item lies in one.
@@ -169,7 +234,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     The first half of an item's text counts as its question and the second as
     its answer.  Case and ASCII punctuation don't matter.  Null and empty texts
     contain nothing and blank items are in nothing; equal items are each
-    reported.  The benchmark is indexed on the driver, at most ``INDEX_ITEMS``
+    reported.  Items of up to ``SHORT`` words are also found with one word
+    changed, added or left out; those of fewer than ``EDITED`` words, even a
+    single one, are found wherever they stand unchanged.  The benchmark is indexed on the driver, at most ``INDEX_ITEMS``
     items at a time, and each index is broadcast; document frequencies are those
     of one index.
     """
