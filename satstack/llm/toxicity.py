@@ -63,7 +63,8 @@ class TextConvolution:
         self.out, self.bias = np.full(len(WIDTHS) * FILTERS, 0.1, np.float32), 0.0
         self.thresholds = np.zeros(len(LANGUAGES) + 1)
         self._project()
-        if len(toxic) and 0 < toxic.sum() < len(toxic):
+        self.trained = 0 < toxic.sum() < len(toxic)
+        if self.trained:
             self._train(texts, toxic, draw)
 
     def _start(self, rows: list[np.ndarray], toxic: np.ndarray) -> None:
@@ -181,9 +182,11 @@ class TextConvolution:
             self.thresholds[i] = best(some, common) if 10 <= toxic[some].sum() < some.sum() else common
 
     def score(self, column) -> np.ndarray:
-        """0 to 1 for each whole text; 0.5 and above is toxic."""
+        """0 to 1 for each whole text; 0.5 and above is toxic.  Without training all scores are 0."""
         data, offsets = utf8(column)
         out = np.zeros(len(offsets) - 1)
+        if not self.trained:
+            return out
         for first, last in text_groups(offsets):
             words, bounds = _buckets(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
             logits, language = self._logits(words, bounds)
@@ -196,6 +199,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -
 
     Labels are learnt from a sample outside the held-out fold; scores depend on
     the text alone.  Null and empty texts get the score of a text without words.
+    Without labels of both kinds every score is 0, so nothing counts as toxic.
     """
     texts, toxic = labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT_FOLD, SAMPLE_ROWS, SAMPLE_CHARS)
     network = docs.sparkSession.sparkContext.broadcast(TextConvolution(texts, toxic))
