@@ -30,12 +30,15 @@ class Rule:
     Matches are leftmost, longest and without overlap; those that ``keep``, an
     expression for the whole match, doesn't fit are dropped afterwards.  No rule
     may need more than this: a match that is dropped still uses up its text.
+    Where ``rest``, an expression of any kind, fits right after a match, the
+    match goes on to its end.
     """
 
     kind: str
     pattern: str
     keep: str = ""
     any_case: bool = False
+    rest: str = ""
 
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -48,7 +51,8 @@ MORE_RULES = (
     Rule("forge", "gh[opsur]_[A-Za-z0-9]+", ".{40,}"),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]+", ".{24,}"),
     Rule("maps", "AIza[A-Za-z0-9_-]+", ".{39,}"),
-    Rule("pem", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # The key's lines hold no two hyphens in a row, so the next key's first line ends the search.
+    Rule("pem", "-----BEGIN [A-Z ]*PRIVATE KEY-----", rest="(?:[^-]++|-(?!-))*+-----END [A-Z ]*PRIVATE KEY-----"),
 )
 
 
@@ -230,6 +234,7 @@ class Scanner:
         table = self.anywhere.table.reshape(-1, 256)
         self.fresh = (table[self.anywhere.ends == 0] == self.anywhere.start).all(axis=0)
         self.keep = [re.compile(r.keep.encode(), re.IGNORECASE * r.any_case) if r.keep else None for r in rules]
+        self.rest = [re.compile(r.rest.encode(), re.IGNORECASE * r.any_case) if r.rest else None for r in rules]
 
     def scan(self, data: np.ndarray, offsets: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:
         """By text: its matches as (start, rule, end), in code points."""
@@ -239,7 +244,8 @@ class Scanner:
             text = int(np.searchsorted(offsets, lo, side="right")) - 1
             for rule, start, end in match_spans(part, self.exact, len(self.rules)):
                 if self.keep[rule] is None or self.keep[rule].fullmatch(part, start, end):
-                    found.setdefault(text, []).append((lo + start, rule, lo + end))
+                    more = self.rest[rule] and self.rest[rule].match(memoryview(data), lo + end, int(offsets[text + 1]))
+                    found.setdefault(text, []).append((lo + start, rule, more.end() if more else lo + end))
         for text, spans in found.items():
             first = offsets[text]
             letters = np.append(0, np.cumsum((data[first : offsets[text + 1]] & 0xC0) != 0x80))
