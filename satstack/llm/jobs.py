@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from satstack.llm import bpe, decontamination, exact_dedup, licenses, ngram_join, quality, repeated_spans, secrets, toxicity, warc
+from satstack.llm import bpe, collocations, decontamination, exact_dedup, licenses, multi_index, ngram_join, quality, repeated_spans, secrets, toxicity, warc
 from satstack.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -67,3 +67,13 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of WARC archives written from the web pages and read back."""
     return warc.archive_pages(read_table(spark, data_dir, "pages"))
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two or three words that belong together."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return multi_index.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
