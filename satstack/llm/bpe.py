@@ -13,6 +13,7 @@ import gc
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
@@ -36,8 +37,11 @@ CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Chunks of this kind are single words.
 LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
-#: Chunks remembered by one Python worker before it starts afresh.
-MOST_CHUNKS = 250_000
+#: Bytes of chunks and token pairs that one Python worker remembers before it starts afresh.
+MOST_REMEMBERED = 96 << 20
+
+#: What a remembered chunk or pair takes besides its letters, in bytes.
+ENTRY_BYTES = 250
 
 
 def _byte_letters() -> dict[str, int]:
@@ -178,15 +182,16 @@ class _Encoder:
 
     def clear(self) -> None:
         self.vocabulary.known.clear()
-        self.codes, self.decimals, self.counts, self.flat = _Codes(), [], [], []
+        self.codes, self.decimals, self.counts, self.flat, self.letters = _Codes(), [], array("q"), array("i"), 0
         for text, token in self.vocabulary.added.items():
             self._learn([(self.codes[text], [token])])
 
     def _learn(self, chunks) -> None:
         for _, tokens in chunks:
             self.decimals.append(",".join(map(str, tokens)))
+            self.letters += len(self.decimals[-1])
             self.counts.append(len(tokens))
-            self.flat += tokens
+            self.flat.extend(tokens)
 
     def chunks(self, text: str) -> list[str]:
         if not self.added.search(text):
@@ -200,7 +205,7 @@ class _Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """All tokens of the texts in a row, where each text's begin, and a digest of each text's ids."""
-        if len(self.codes) > MOST_CHUNKS:
+        if 2 * self.letters + ENTRY_BYTES * (len(self.codes) + len(self.vocabulary.known)) > MOST_REMEMBERED:
             self.clear()
         codes = [[*map(self.codes.__getitem__, self.chunks(text))] for text in texts]
         new = [[chunk] if LETTERS.fullmatch(chunk) else self.split(chunk) for chunk in islice(reversed(self.codes), len(self.codes) - len(self.counts))]
@@ -210,62 +215,76 @@ class _Encoder:
         digests = [hashlib.sha256(",".join([decimals[c] for c in row]).encode()).hexdigest() for row in codes]
         bounds = np.cumsum([0, *map(len, codes)])
         flat = np.fromiter(chain.from_iterable(codes), np.int64, bounds[-1])
-        counts = np.array(self.counts, np.int64)
+        counts = np.frombuffer(self.counts, np.int64).copy()
         size = counts[flat]
         ends = np.append(0, np.cumsum(size))
         at = np.arange(ends[-1]) + np.repeat((np.cumsum(counts) - counts)[flat] - ends[:-1], size)
-        return np.array(self.flat, np.int32)[at], ends[bounds], digests
+        return np.frombuffer(self.flat, np.int32)[at], ends[bounds], digests
+
+
+class _Speller:
+    """Texts that token ids stand for, from the bytes of all tokens in a row."""
 
+    def __init__(self, tokens: dict[int, bytes]):
+        self.size = np.zeros(max(tokens) + 1, np.int64)
+        self.size[list(tokens)] = [len(x) for x in tokens.values()]
+        self.first = np.cumsum(self.size) - self.size
+        self.spelled = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
 
-def _encode(vocabulary):
+    def text(self, ids: np.ndarray) -> str:
+        """Bytes that are no UTF-8 become U+FFFD."""
+        parts = []
+        for part in np.array_split(ids, len(ids) // 100_000 + 1):
+            lengths = self.size[part]
+            at = np.repeat(self.first[part] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            parts.append(self.spelled[at].tobytes())
+        return b"".join(parts).decode("utf-8", "replace")
+
+
+def _encode(vocabulary, back: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.value.encoder = getattr(vocabulary.value, "encoder", None) or _Encoder(vocabulary.value)
+        speller = _Speller(vocabulary.value.tokens) if back else None
+        collects = gc.isenabled()
         gc.disable()  # the remembered chunks are many small objects without cycles
-        for batch in batches:
-            for first, last in text_groups(utf8(batch.column(1))[1], 4 * BLOCK_BYTES):
-                ids, bounds, digests = encoder.encode(batch.column(1)[first:last].to_pylist())
-                tokens = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], tokens, pa.array(digests, pa.string())], names=["id", "ids", "ids_sha256"]
-                )
+        try:
+            for batch in batches:
+                for first, last in text_groups(utf8(batch.column(1))[1], 2 * BLOCK_BYTES):
+                    ids, bounds, digests = encoder.encode(batch.column(1)[first:last].to_pylist())
+                    columns = [batch.column(0)[first:last], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), pa.array(digests, pa.string())]
+                    if back:
+                        decoded = (speller.text(ids[a:b]).encode() for a, b in zip(bounds, bounds[1:]))
+                        columns.append(pa.array([hashlib.sha256(text).hexdigest() for text in decoded], pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "ids", "ids_sha256", "decoded_sha256"][: len(columns)])
+        finally:
+            if collects:
+                gc.enable()
 
     return scan
 
 
-def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text", back: bool = False) -> DataFrame:
     """Token ids (``ids``) of each whole text and the SHA-256 of their decimals joined by commas.
 
+    With ``back``, the tokens are also decoded in the same pass, and the SHA-256
+    of that text is added as ``decoded_sha256``.
+
     A null or empty text has no tokens.  Added tokens of the vocabulary are
     recognised in the text.  The vocabulary, of fixed size, is read on the
     driver and broadcast.  Other columns are not read.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.mapInArrow(_encode(vocabulary), "id long, ids array<int>, ids_sha256 string").withColumnRenamed("id", id_col)
+    schema = "id long, ids array<int>, ids_sha256 string" + ", decoded_sha256 string" * back
+    return texts.mapInArrow(_encode(vocabulary, back), schema).withColumnRenamed("id", id_col)
 
 
 def decode(tokens: DataFrame, vocabulary_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Adds the text that the token ids in ``ids_col`` stand for; bytes that are no UTF-8 become U+FFFD."""
-    table = Vocabulary(vocabulary_path).tokens
-    size = np.zeros(max(table) + 1, np.int64)
-    size[list(table)] = [len(x) for x in table.values()]
-    spelled = np.frombuffer(b"".join(table[i] for i in sorted(table)), np.uint8)
-    shared = tokens.sparkSession.sparkContext.broadcast((size, np.cumsum(size) - size, spelled))
+    speller = _Speller(Vocabulary(vocabulary_path).tokens)
 
     @F.pandas_udf("string")
     def spell(ids):
-        size, first, spelled = shared.value
-        out = []
-        for row in ids:
-            if row is None:
-                out.append(None)
-                continue
-            parts = []
-            for part in np.array_split(row, len(row) // 100_000 + 1):
-                lengths = size[part]
-                at = np.repeat(first[part] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                parts.append(spelled[at].tobytes())
-            out.append(b"".join(parts).decode("utf-8", "replace"))
-        return pd.Series(out, dtype=object)
+        return pd.Series([None if row is None else speller.text(row) for row in ids], dtype=object)
 
     return tokens.withColumn(text_col, spell(ids_col))

@@ -60,8 +60,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None
     ``TOKENIZER_DIR`` names.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    tokens = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
-    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    tokens = bpe.encode(read_table(spark, data_dir, "documents"), path, back=True)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
