@@ -19,15 +19,19 @@ from satstack.plans import categorizer as CAT
 from satstack.plans import edits as ED
 from satstack.plans import investments as INV
 from satstack.plans import ledger as L
+from satstack.plans import manual as MAN
 from satstack.plans import metrics as M
 from satstack.plans import prices as PR
 from satstack.plans import networth as NW
 from satstack.plans import quality as Q
+from satstack.plans import returns as RET
 from satstack.plans import rewards as RW
 from satstack.plans import tax as TX
 from satstack.plans import snapshots as S
+from satstack.plans import transactions as TXN
 from satstack.sources import payloads as P
 from satstack.session import new_run_dir
+from satstack.sources.storage import publish_tables, read_published
 from satstack.sources.tables import Tables
 from satstack.streaming import build as BUILD
 from satstack.streaming import ingest as ST
@@ -35,8 +39,13 @@ from satstack.streaming import ingest as ST
 # Snapshot horizon and reporting end used by the published reports.
 SNAPSHOT_AS_OF = dt.date(2026, 1, 1)
 REPORT_END = dt.date(2025, 12, 31)
+YEAR_BEFORE_END = dt.date(2024, 12, 31)
 NET_WORTH_START = dt.date(2024, 1, 1)
 
+# Net worth to reach, and income to add each month.
+GOALS_USD = [100000.0, 250000.0]
+EXTRA_INCOMES_USD = [0.0, 2000.0]
+
 # The dashboard explorer's saved filter.
 EXPLORER_SOURCES = ["Strike", "Coinbase"]
 EXPLORER_TYPES = ["Buy", "Sell"]
@@ -170,15 +179,20 @@ def normalize_ibit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.normalize_source(Tables(spark, data_dir).export_rows, "IBIT")
 
 
+def _published_master(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    root = new_run_dir(spark, f"{source.lower()}_master")
+    publish_tables(spark, {"master": L.load_master(Tables(spark, data_dir).export_rows, source)}, root)
+    return read_published(spark, root, "master")
+
 
 def load_strike_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All Strike export uploads as one table, exactly as uploaded."""
-    return L.load_master(Tables(spark, data_dir).export_rows, "Strike")
+    """All Strike export uploads as one table, exactly as uploaded; written and read back."""
+    return _published_master(spark, data_dir, "Strike")
 
 
 def load_sparrow_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All Sparrow export uploads as one table, exactly as uploaded."""
-    return L.load_master(Tables(spark, data_dir).export_rows, "Sparrow")
+    """All Sparrow export uploads as one table, exactly as uploaded; written and read back."""
+    return _published_master(spark, data_dir, "Sparrow")
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,6 +420,11 @@ def personal_inflation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.personal_inflation_rate(B.personal_inflation(_monthly_spend(t)), t.cpi_monthly)
 
 
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular paychecks, bills and transfers of each account, with rhythm, usual amount and next date."""
+    return B.recurring_payments(_bank(Tables(spark, data_dir)))
+
+
 def spending_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusually large charges, first-seen merchants and monthly category spikes."""
     t = Tables(spark, data_dir)
@@ -471,6 +490,27 @@ def total_net_worth(spark: SparkSession, data_dir: str) -> DataFrame:
     return NW.total_net_worth(_net_worth(Tables(spark, data_dir)))
 
 
+def time_to_goal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months until each portfolio's net worth reaches the goals, with and without extra income."""
+    return NW.time_to_goal(_net_worth(Tables(spark, data_dir)), GOALS_USD, EXTRA_INCOMES_USD, YEAR_BEFORE_END, REPORT_END)
+
+
+def compare_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly returns of each portfolio's bitcoin beside those of its brokerage positions."""
+    t = Tables(spark, data_dir)
+    closes = INV.filled_closes(_closes(t).withColumn("symbol", F.lit(INV.BTC_SYMBOL)), REPORT_END).select("date", "close")
+    # One row per calendar day: a calendar-bounded side.
+    bitcoin = _snapshots(t).join(t.fin_accounts, "portfolio_id", "left_semi").join(F.broadcast(closes), "date").select(
+        "portfolio_id", F.lit("bitcoin").alias("domain"), F.lit(INV.BTC_SYMBOL).alias("asset"), "date", F.col("cumulative_btc_holdings").alias("qty"), "close"
+    )
+    traded = INV.daily_positions(_inv(t), t.asset_prices, REPORT_END).select(
+        "portfolio_id", F.lit("investment").alias("domain"), F.col("symbol").alias("asset"), "date", F.col("qty").cast("double").alias("qty"), "close"
+    )
+    return RET.monthly_returns(
+        RET.daily_growth(bitcoin.unionByName(traded)), t.fin_accounts, ["bitcoin", "investment"], NET_WORTH_START, REPORT_END
+    )
+
+
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per portfolio and week: net-worth change, spending, income, savings rate and flags."""
     t = Tables(spark, data_dir)
@@ -590,29 +630,69 @@ def multi_asset_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.multi_asset_snapshots(t.ledger_txns, _inv(t), _closes(t), closes, SNAPSHOT_AS_OF)
 
 
-# ---- manual entries ---------------------------------------------------------
+# ---- manual entries
+
+def _entries(t: Tables) -> DataFrame:
+    return MAN.check_entries(t.manual_entries, t.fin_accounts, t.ledger_txns)
+
+
+def manual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction that users typed in: accepted with its defaults, or refused with a reason."""
+    return _entries(Tables(spark, data_dir)).select(*MAN.CHECKED_COLUMNS)
+
 
 def record_bank_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classified bank rows with the bank transactions that users typed in; those without an amount stay out."""
+    """The classified bank rows with the accepted bank transactions that users typed in."""
     t = Tables(spark, data_dir)
-    typed = t.manual_entries.filter((F.col("domain") == "bank") & F.col("amount_usd").isNotNull())
-    entries = typed.select(
-        "account_id", F.to_date(F.coalesce("timestamp", "entered_at")).alias("date"), "description", F.col("amount_usd").alias("amount")
-    )
-    return B.record_bank_transactions(_classified(t), entries)
+    return B.record_bank_transactions(_classified(t), MAN.bank_entries(_entries(t)))
 
 
 def record_manual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger with the bitcoin transactions that users typed in, and one row with a reason for each refused one."""
+    """The ledger with the accepted bitcoin transactions that users typed in, and one row with a reason for each refused one."""
     t = Tables(spark, data_dir)
-    entries = t.manual_entries.filter(F.col("domain") == "bitcoin").select(
-        F.col("entry_id").cast("string").alias("entry_id"), "portfolio_id", "timestamp", "type", "amount_btc", "amount_usd",
-        "exchange_rate", F.lit(None).cast("double").alias("fee_usd"), "notes",
+    entries = _entries(t).filter(F.col("domain") == "bitcoin")
+    accepted = t.ledger_txns.select(*L.LEDGER_COLUMNS).unionByName(MAN.ledger_entries(entries))
+    refused = t.manual_entries.join(entries.filter("not accepted").select("entry_id", F.col("reason").alias("rejected_reason")), "entry_id")
+    refused = refused.withColumn("id", F.col("entry_id").cast("string")).select(
+        *[c for c in L.LEDGER_COLUMNS if not c.startswith("fee")], "rejected_reason"
     )
-    now = F.lit(SNAPSHOT_AS_OF).cast("timestamp")
-    ledger, rejects = ED.record_manual_transactions(t.ledger_txns, entries, now=now)
-    refused = rejects.select(
-        "portfolio_id", F.col("entry_id").alias("id"), "timestamp", F.lit("Manual").alias("source"), "type", "amount_btc", "amount_usd",
-        "exchange_rate", F.lit(None).cast("double").alias("fee_btc"), "fee_usd", "notes", F.col("reason").alias("rejected_reason"),
-    )
-    return ledger.withColumn("rejected_reason", F.lit(None).cast("string")).unionByName(refused)
+    return accepted.unionByName(refused, allowMissingColumns=True)
+
+
+# ---- all transactions -------------------------------------------------------
+
+def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bitcoin transaction of exports, card rewards, brokerage accounts and users' entries, once each.
+
+    The table is published together with the rows that no feed could use.
+    """
+    t = Tables(spark, data_dir)
+    exports = L.normalize_exports(t.export_rows)
+    brokerage, no_trades = INV.bitcoin_feed(t.invest_txns, t.fin_accounts)
+    entries = _entries(t)
+    tables = {
+        "transactions": TXN.all_transactions(
+            exports.filter("reason is null"), L.normalize_rewards(_rewards(t)), brokerage, MAN.ledger_entries(entries), t.candles_15m
+        ),
+        "refused": TXN.refused_rows(
+            exports.filter("reason is not null"),
+            P.payload_errors(t.price_pages.limit(0), t.transfer_pages),
+            no_trades,
+            entries.filter("domain = 'bitcoin' and not accepted").select("entry_id", "portfolio_id", "reason"),
+        ),
+    }
+    root = new_run_dir(spark, "transactions")
+    publish_tables(spark, tables, root)
+    return read_published(spark, root, "transactions")
+
+
+def run_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled price runs found in the landed pages: what each appended, and where the next one starts.
+
+    Candles and the bad pages of failed runs are written beside the report.
+    """
+    pages = Tables(spark, data_dir).price_pages
+    runs = PR.price_runs(pages)
+    root = new_run_dir(spark, "daily_prices")
+    publish_tables(spark, {"candles": PR.candles_by_run(pages, runs), "bad_pages": runs.filter("bad")}, root)
+    return PR.run_report(runs, read_published(spark, root, "candles"))

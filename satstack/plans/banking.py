@@ -294,6 +294,42 @@ def spending_anomalies(spend: DataFrame, monthly: DataFrame, new_after_days: int
     return large.select(*out_cols).unionByName(new.select(*out_cols)).unionByName(spikes)
 
 
+def merchant_series(bank: DataFrame) -> DataFrame:
+    """Bank rows that can belong to a series, with the ``direction`` and ``merchant`` that name it.
+
+    Case, spacing and digits of a description don't matter, so a new reference
+    number doesn't start a new series.
+    """
+    merchant = clean_description(F.regexp_replace(F.lower("description"), "[0-9]", ""))
+    return bank.filter(F.col("description").isNotNull() & (F.col("amount") != 0) & ~F.isnan("amount")).withColumns(
+        {"direction": F.when(F.col("amount") > 0, "in").otherwise("out"), "merchant": merchant}
+    )
+
+
+def recurring_payments(bank: DataFrame, least_dates: int = 4, least_gap: int = 6, tolerance: int = 3) -> DataFrame:
+    """Series of payments in a steady rhythm, with their usual amount and next expected date.
+
+    The rhythm is the median number of days between payments (the lower of two
+    middle ones); three quarters of the gaps must lie within ``tolerance`` of it.
+    """
+    series = ["portfolio_id", "account_id", "direction", "merchant"]
+    rows = merchant_series(bank)
+    # A series has one row per day from here on, however many payments a day has.
+    days = rows.groupBy(*series, "date").agg(F.count(F.lit(1)).alias("_n"))
+    gap = F.datediff("date", F.lag("date").over(Window.partitionBy(*series).orderBy("date")))
+    rhythm = days.withColumn("gap", gap).groupBy(*series).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.max("date").alias("last_date"),
+        F.expr("percentile_disc(0.5) within group (order by gap)").cast("int").alias("gap_days"),
+        F.collect_list("gap").alias("_gaps"),
+    ).filter((F.col("occurrences") >= least_dates) & (F.col("gap_days") >= least_gap))
+    steady = F.size(F.filter("_gaps", lambda g: F.abs(g - F.col("gap_days")) <= tolerance))
+    rhythm = rhythm.filter(4 * steady >= 3 * F.size("_gaps"))
+    amounts = rows.groupBy(*series).agg(F.expr("percentile_disc(0.5) within group (order by abs(amount))").alias("typical_amount"))
+    return rhythm.join(amounts, series).select(
+        *series, "occurrences", "gap_days", "typical_amount", "last_date", F.date_add("last_date", F.col("gap_days")).alias("next_expected_date")
+    )
+
+
 def stable_transaction_id(bank: DataFrame) -> DataFrame:
     """A content hash of the row key: equal across re-imports, distinct per repeat."""
     payload = F.to_json(F.struct(*ROW_KEY), {"ignoreNullFields": "false"})

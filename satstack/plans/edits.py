@@ -1,4 +1,4 @@
-"""User edits laid over base rows, the review queue, links and manual entry.
+"""User edits laid over base rows, the review queue and links.
 
 Edits are never written into the base tables: they live in an append-only
 log (``edit_seq, entity, key, field, value``) and are merged on read, the
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from satstack.functions.rules import source_type
@@ -102,39 +102,3 @@ def transactions_for_link(ledger: DataFrame) -> DataFrame:
     from satstack.functions.time import rounded_date
 
     return ledger.withColumn("date", rounded_date(F.col("timestamp"))).withColumn("source_type", source_type(F.col("source")))
-
-
-MANUAL_TYPES = ["Buy", "Sell", "Send", "Receive"]
-
-
-def record_manual_transactions(ledger: DataFrame, entries: DataFrame, now: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Validates manual entries; returns (ledger with the valid ones, rejects).
-
-    Entries carry ``entry_id`` (assigned when the entry was logged, so a
-    replay keeps the same id), ``portfolio_id``, ``timestamp`` (optional),
-    ``type``, ``amount_btc``, ``amount_usd``, ``exchange_rate`` (optional),
-    ``fee_usd`` and ``notes``.  A valid entry needs ``amount_btc > 0``, a
-    standard type, and ``amount_usd > 0`` for Buys and Sells; the rate
-    defaults to USD / BTC and the time to ``now``.
-    """
-    now = now if now is not None else F.current_timestamp()
-    reason = (
-        F.when(~F.coalesce(F.col("type").isin(MANUAL_TYPES), F.lit(False)), "bad_type")
-        .when(~F.coalesce(F.col("amount_btc") > 0, F.lit(False)), "bad_amount_btc")
-        .when(F.col("type").isin("Buy", "Sell") & ~F.coalesce(F.col("amount_usd") > 0, F.lit(False)), "bad_amount_usd")
-    )
-    e = entries.withColumn("reason", reason)
-    rejects = e.filter(F.col("reason").isNotNull())
-    ok = e.filter(F.col("reason").isNull())
-    rows = ok.select(
-        "portfolio_id",
-        F.col("entry_id").cast("string").alias("id"),
-        F.coalesce(F.col("timestamp"), now).alias("timestamp"),
-        F.lit("Manual").alias("source"),
-        "type", "amount_btc", "amount_usd",
-        F.coalesce(F.col("exchange_rate"), F.when(F.col("amount_btc") != 0, F.col("amount_usd") / F.col("amount_btc"))).alias("exchange_rate"),
-        F.lit(None).cast("double").alias("fee_btc"),
-        F.col("fee_usd").cast("double").alias("fee_usd"),
-        "notes",
-    )
-    return ledger.select(*LEDGER_COLUMNS).unionByName(rows), rejects

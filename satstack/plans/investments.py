@@ -130,8 +130,8 @@ def filled_closes(asset_prices: DataFrame, end) -> DataFrame:
     )
 
 
-def investment_value_history(inv: DataFrame, asset_prices: DataFrame, end) -> DataFrame:
-    """Per portfolio and day: value of all positions and the count of open ones."""
+def daily_positions(inv: DataFrame, asset_prices: DataFrame, end) -> DataFrame:
+    """Per portfolio, symbol and day from its first trade on: quantity held (``qty``) and the latest ``close``."""
     rows = inv.filter(F.col("symbol").isNotNull())
     deltas = rows.groupBy("portfolio_id", "symbol", "date").agg(F.sum(_qty_delta()).alias("dq"))
     sym_start = deltas.groupBy("portfolio_id", "symbol").agg(F.min("date").alias("first"))
@@ -140,12 +140,17 @@ def investment_value_history(inv: DataFrame, asset_prices: DataFrame, end) -> Da
     pos = spine.join(deltas, ["portfolio_id", "symbol", "date"], "left").withColumn(
         "qty", F.sum(F.coalesce("dq", F.lit(0).cast(QTY))).over(w)
     )
-    priced = pos.join(filled_closes(asset_prices, end), ["symbol", "date"], "left")
+    return pos.join(filled_closes(asset_prices, end), ["symbol", "date"], "left")
+
+
+def investment_value_history(inv: DataFrame, asset_prices: DataFrame, end) -> DataFrame:
+    """Per portfolio and day: value of all positions and the count of open ones."""
+    priced = daily_positions(inv, asset_prices, end)
     value = F.coalesce((F.col("qty").cast("double") * F.col("close")).cast("decimal(38,10)"), F.lit(0).cast("decimal(38,10)"))
     per_day = priced.groupBy("portfolio_id", "date").agg(
         F.sum(value).alias("v"), F.count(F.when(F.col("qty") != 0, 1)).alias("position_count")
     )
-    p_start = rows.groupBy("portfolio_id").agg(F.min("date").alias("first"))
+    p_start = inv.filter(F.col("symbol").isNotNull()).groupBy("portfolio_id").agg(F.min("date").alias("first"))
     days = day_spine(p_start, ["portfolio_id"], "first", end)
     out = days.join(per_day, ["portfolio_id", "date"], "left")
     return out.select(

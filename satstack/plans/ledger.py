@@ -9,6 +9,7 @@ cannot be read go to a quarantine with a reason instead of the ledger.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -206,9 +207,11 @@ def with_rounded_timestamp(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("rounded_timestamp", round_quarter_hour(F.col("timestamp")))
 
 
-def backfill_exchange_rate(ledger: DataFrame, candles_15m: DataFrame) -> DataFrame:
+def backfill_exchange_rate(ledger: DataFrame, candles_15m: DataFrame, others: Sequence[str] = ()) -> DataFrame:
     """Adds ``rounded_timestamp``; fills a null rate from that quarter hour's close.
 
+    Of columns that aren't the ledger's, only ``others`` are kept.
+
     A left equi-join on the rounded epoch second keeps every ledger row.  The
     quarter-hour closes are deduplicated first so no row is multiplied.
     """
@@ -220,7 +223,7 @@ def backfill_exchange_rate(ledger: DataFrame, candles_15m: DataFrame) -> DataFra
     # ledger, the largest table, is never shuffled for this lookup.
     joined = rows.join(F.broadcast(closes), "_qh", "left")
     return joined.select(
-        *[F.coalesce("exchange_rate", "_close").alias(c) if c == "exchange_rate" else F.col(c) for c in LEDGER_COLUMNS],
+        *others, *[F.coalesce("exchange_rate", "_close").alias(c) if c == "exchange_rate" else F.col(c) for c in LEDGER_COLUMNS],
         "rounded_timestamp",
     )
 

@@ -68,6 +68,31 @@ def total_net_worth(nw: DataFrame) -> DataFrame:
     )
 
 
+def time_to_goal(nw: DataFrame, goals: list[float], extra_incomes: list[float], year_before, today) -> DataFrame:
+    """Per portfolio, goal and extra monthly income: months until the total reaches the goal at last year's pace.
+
+    ``first_reached`` is the first day on which the goal was met, even if it was
+    lost again; 0 months mean that it is met today, and null that it never will be.
+    """
+    total, date = F.col("total_net_worth"), F.col("date")
+    on = lambda day: F.max(F.when(date == F.to_date(F.lit(str(day))), total))
+    reached = F.array(*[F.min(F.when(total >= goal, date)) for goal in goals])
+    now = nw.groupBy("portfolio_id").agg(on(today).alias("current_usd"), ((on(today) - on(year_before)) / 12).alias("_pace"), reached.alias("_reached"))
+    rows = now.select("*", F.posexplode(F.array(*map(F.lit, goals))).alias("_goal", "goal_usd"))
+    rows = rows.select("*", F.explode(F.array(*map(F.lit, extra_incomes))).alias("additional_monthly_income"))
+    rows = rows.withColumn("monthly_change_usd", F.col("_pace") + F.col("additional_monthly_income"))
+    missing, pace = F.col("goal_usd") - F.col("current_usd"), F.col("monthly_change_usd")
+    guess = F.ceil(missing / pace)
+    enough = lambda months: F.col("current_usd") + months * pace >= F.col("goal_usd")
+    # Division may round across a whole number.
+    months = F.when(enough(guess - 1), guess - 1).when(enough(guess), guess).otherwise(guess + 1)
+    return rows.select(
+        "portfolio_id", "goal_usd", "additional_monthly_income", "current_usd", "monthly_change_usd",
+        F.get("_reached", F.col("_goal")).alias("first_reached"),
+        F.when(missing <= 0, F.lit(0)).when(pace > 0, months).cast("bigint").alias("months_to_goal"),
+    )
+
+
 def weekly_summary(nw: DataFrame, spend: DataFrame, income: DataFrame, flagged: DataFrame) -> DataFrame:
     """Per portfolio and ISO week: net-worth change, spend, income, savings, flags."""
     weeks = nw.groupBy("portfolio_id", _week(F.col("date")).alias("week_start")).agg(

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "ledger_txns", "export_rows", "transfer_pages", "candles_1m", "price_pages", "candles_15m",
-    "fin_accounts", "bank_txns", "invest_txns", "asset_prices", "cpi_monthly", "edit_log",
+    "fin_accounts", "bank_txns", "invest_txns", "asset_prices", "cpi_monthly", "edit_log", "manual_entries",
 ]
 
 
