@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from satstack.sources.storage import publish_tables, read_published
+
 CANDLES = (
     "pair string, timestamp bigint, open double, high double, low double, close double, vwap double, volume double, trade_count bigint"
 )
@@ -23,3 +25,10 @@ def read_price_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     reason = F.when(F.col("candle.timestamp").isNull(), "bad_timestamp").when(F.col("candle.close").isNull(), "bad_close")
     parsed = parsed.withColumn("reason", reason)
     return parsed.filter("reason is null").select("candle.*").distinct(), parsed.filter("reason is not null").select("line", "reason")
+
+
+def import_price_file(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Publishes the file's candles under ``root``, together with the lines that couldn't be read, and returns them."""
+    candles, refused = read_price_file(spark, path)
+    publish_tables(spark, {"candles_15m": candles, "refused_lines": refused}, root)
+    return read_published(spark, root, "candles_15m")
