@@ -30,7 +30,7 @@ from satstack.plans import tax as TX
 from satstack.plans import snapshots as S
 from satstack.plans import transactions as TXN
 from satstack.sources import payloads as P
-from satstack.session import new_run_dir
+from satstack.session import new_run_dir, reliable_checkpoint
 from satstack.sources.storage import publish_tables, read_published
 from satstack.sources.tables import Tables
 from satstack.streaming import build as BUILD
@@ -428,7 +428,8 @@ def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def spending_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusually large charges, first-seen merchants and monthly category spikes."""
     t = Tables(spark, data_dir)
-    return B.spending_anomalies(B.spending_rows(_classified(t)), _monthly_spend(t))
+    spend = reliable_checkpoint(_spend(t))
+    return B.spending_anomalies(spend, B.spending_by_category(spend))
 
 
 def stable_transaction_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,7 +515,7 @@ def compare_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per portfolio and week: net-worth change, spending, income, savings rate and flags."""
     t = Tables(spark, data_dir)
-    cls = _classified(t)
+    cls = reliable_checkpoint(_classified(t))
     flagged = ED.flagged_transactions(ED.apply_edits(t.ledger_txns, t.edit_log))
     return NW.weekly_summary(_net_worth(t), B.spending_rows(cls), B.income_rows(cls), flagged)
 
@@ -566,15 +567,21 @@ def transaction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six entity links walked both ways from the rows that call for review."""
     t = Tables(spark, data_dir)
+    # Most entities take part in several walks, and some are made from others.
+    bank, traded, snapshots = map(reliable_checkpoint, (_classified(t), _inv(t), _snapshots(t)))
+    spend = B.with_btc_equivalent(B.spending_rows(bank), _closes(t))
+    history = INV.investment_value_history(traded, t.asset_prices, REPORT_END)
     entities = {
-        "transaction": ED.transactions_for_link(ED.apply_edits(t.ledger_txns, t.edit_log)),
+        "transaction": reliable_checkpoint(ED.transactions_for_link(ED.apply_edits(t.ledger_txns, t.edit_log))),
         "source": M.source_summary(t.ledger_txns),
-        "snapshot": _snapshots(t),
-        "bank_transaction": _classified(t).withColumn("month", month_key(F.col("date"))),
-        "investment_transaction": _inv(t),
+        "snapshot": snapshots,
+        "bank_transaction": bank.withColumn("month", month_key(F.col("date"))),
+        "investment_transaction": traded,
         "account": t.fin_accounts,
-        "category_month": _monthly_spend(t),
-        "net_worth": _net_worth(t),
+        "category_month": B.spending_by_category(spend),
+        "net_worth": reliable_checkpoint(
+            NW.net_worth_snapshots(t.fin_accounts, B.account_balance(bank, REPORT_END), history, snapshots, NET_WORTH_START, REPORT_END)
+        ),
     }
     return ED.follow_all_links(entities, LINK_SELECTIONS)
 
@@ -582,7 +589,7 @@ def follow_link(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pass or fail row per data-quality check."""
     t = Tables(spark, data_dir)
-    return Q.data_quality_report(t.ledger_txns, L.backfill_exchange_rate(t.ledger_txns, t.candles_15m), t.bank_txns, t.invest_txns)
+    return Q.data_quality_report(t.ledger_txns, t.candles_15m, t.bank_txns, t.invest_txns)
 
 
 # ---- streams and the scheduled build ----------------------------------------

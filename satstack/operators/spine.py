@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,18 @@ def day_spine(starts: DataFrame, keys: list[str], start_col: str, end) -> DataFr
     )
 
 
+def fill_days(active: DataFrame, keys: list[str], end, columns: list[str]) -> DataFrame:
+    """Rows of single days, one per key and date, with the quiet days after each up to the next or to ``end``.
+
+    On quiet days ``columns`` are null.  ``active`` is read once.
+    """
+    end_c = _as_date(end)
+    following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    days = active.filter(F.col("date") <= end_c).withColumn("_last", F.coalesce(F.date_sub(following, 1), end_c))
+    days = days.withColumnRenamed("date", "_active").withColumn("date", F.explode(F.sequence("_active", "_last")))
+    return days.select(*keys, "date", *[F.when(F.col("date") == F.col("_active"), F.col(c)).alias(c) for c in columns])
+
+
 def month_spine(bounds: DataFrame, keys: list[str], first_col: str, last_col: str) -> DataFrame:
     """One row per key and first-of-month from ``first_col`` to ``last_col``."""
     return bounds.select(

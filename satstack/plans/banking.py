@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from satstack.functions.money import FINE_SCALE, cents
 from satstack.functions.time import month_key, round_quarter_hour
 from satstack.operators.pairing import mark_pairs
-from satstack.operators.spine import day_spine, month_spine
+from satstack.operators.spine import fill_days, month_spine
 
 ROW_KEY = ["account_id", "date", "description", "amount", "n"]
 CASH_TYPES = ["checking", "savings", "hysa"]
@@ -119,9 +119,7 @@ def with_btc_equivalent(rows: DataFrame, closes: DataFrame, amount_col: str = "a
 def account_balance(bank: DataFrame, end) -> DataFrame:
     """Daily running balance per account, exact in cents, and days since zero."""
     day = bank.groupBy("account_id", "date").agg(F.sum(cents(F.col("amount"))).alias("chg"))
-    starts = bank.groupBy("account_id").agg(F.min("date").alias("first_date"))
-    spine = day_spine(starts, ["account_id"], "first_date", end)
-    d = spine.join(day, ["account_id", "date"], "left").withColumn("chg", F.coalesce("chg", F.lit(0).cast("decimal(20,2)")))
+    d = fill_days(day, ["account_id"], end, ["chg"]).withColumn("chg", F.coalesce("chg", F.lit(0).cast("decimal(20,2)")))
     w = Window.partitionBy("account_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("bal", F.sum("chg").over(w))
     last_zero = F.max(F.when(F.col("bal") == 0, F.col("date"))).over(w)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from satstack.operators.spine import day_spine
+from satstack.operators.spine import day_spine, fill_days
 
 QTY = "decimal(28,8)"
 
@@ -134,12 +134,8 @@ def daily_positions(inv: DataFrame, asset_prices: DataFrame, end) -> DataFrame:
     """Per portfolio, symbol and day from its first trade on: quantity held (``qty``) and the latest ``close``."""
     rows = inv.filter(F.col("symbol").isNotNull())
     deltas = rows.groupBy("portfolio_id", "symbol", "date").agg(F.sum(_qty_delta()).alias("dq"))
-    sym_start = deltas.groupBy("portfolio_id", "symbol").agg(F.min("date").alias("first"))
-    spine = day_spine(sym_start, ["portfolio_id", "symbol"], "first", end)
     w = Window.partitionBy("portfolio_id", "symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pos = spine.join(deltas, ["portfolio_id", "symbol", "date"], "left").withColumn(
-        "qty", F.sum(F.coalesce("dq", F.lit(0).cast(QTY))).over(w)
-    )
+    pos = fill_days(deltas, ["portfolio_id", "symbol"], end, ["dq"]).withColumn("qty", F.sum(F.coalesce("dq", F.lit(0).cast(QTY))).over(w))
     return pos.join(filled_closes(asset_prices, end), ["symbol", "date"], "left")
 
 
@@ -147,14 +143,7 @@ def investment_value_history(inv: DataFrame, asset_prices: DataFrame, end) -> Da
     """Per portfolio and day: value of all positions and the count of open ones."""
     priced = daily_positions(inv, asset_prices, end)
     value = F.coalesce((F.col("qty").cast("double") * F.col("close")).cast("decimal(38,10)"), F.lit(0).cast("decimal(38,10)"))
-    per_day = priced.groupBy("portfolio_id", "date").agg(
-        F.sum(value).alias("v"), F.count(F.when(F.col("qty") != 0, 1)).alias("position_count")
-    )
-    p_start = inv.filter(F.col("symbol").isNotNull()).groupBy("portfolio_id").agg(F.min("date").alias("first"))
-    days = day_spine(p_start, ["portfolio_id"], "first", end)
-    out = days.join(per_day, ["portfolio_id", "date"], "left")
-    return out.select(
-        "portfolio_id", "date",
-        F.coalesce(F.col("v").cast("double"), F.lit(0.0)).alias("investment_value_usd"),
-        F.coalesce("position_count", F.lit(0).cast("bigint")).alias("position_count"),
+    # Positions run on from their first day, so a portfolio's days have no gaps.
+    return priced.groupBy("portfolio_id", "date").agg(
+        F.sum(value).cast("double").alias("investment_value_usd"), F.count(F.when(F.col("qty") != 0, 1)).alias("position_count")
     )

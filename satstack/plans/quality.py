@@ -4,50 +4,59 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from satstack.plans.ledger import backfill_exchange_rate
+
 OUT_OF_RANGE_START = "2009-01-03 00:00:00"
 OUT_OF_RANGE_END = "2026-01-01 00:00:00"
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows beyond the first among rows equal in all columns (one aggregate)."""
-    g = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    return g.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("double").alias("value"))
+def _counted(df: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
 
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-def _one(check: str, value_df: DataFrame) -> DataFrame:
-    return value_df.select(F.lit(check).alias("check"), F.col("value").cast("double").alias("value"))
 
+def _checks(figures: DataFrame) -> DataFrame:
+    """One row per column of a single row of figures."""
+    values = [F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias("value")) for c in figures.columns]
+    return figures.select(F.explode(F.array(*values)).alias("_c")).select("_c.*")
 
-def data_quality_report(ledger: DataFrame, backfilled: DataFrame, bank: DataFrame, invest: DataFrame) -> DataFrame:
-    """Checks over the ledger, bank and brokerage tables; ``pass`` when 0."""
+
+def _ledger_figures(ledger: DataFrame, candles_15m: DataFrame) -> DataFrame:
+    rows = backfill_exchange_rate(_counted(ledger), candles_15m, ["copies"])
     ts = F.col("timestamp")
-    ledger_counts = ledger.agg(
-        F.count_if(F.col("amount_btc").isNull() | F.col("amount_usd").isNull()).alias("null_amounts"),
-        F.count_if(ts.isNull()).alias("null_ts"),
-        F.count_if((ts < F.lit(OUT_OF_RANGE_START).cast("timestamp")) | (ts > F.lit(OUT_OF_RANGE_END).cast("timestamp"))).alias("oor"),
+    out_of_range = (ts < F.lit(OUT_OF_RANGE_START).cast("timestamp")) | (ts > F.lit(OUT_OF_RANGE_END).cast("timestamp"))
+    ids = rows.groupBy("portfolio_id", "source", "id").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"),
+        _rows_where(F.col("amount_btc").isNull() | F.col("amount_usd").isNull()).alias("null_amounts"),
+        _rows_where(ts.isNull()).alias("null_timestamps"),
+        _rows_where(out_of_range).alias("out_of_range"),
+        _rows_where(F.col("exchange_rate").isNull()).alias("no_rate"),
     )
-    distinct_rows = ledger.distinct()
-    conflicting = (
-        distinct_rows.groupBy("portfolio_id", "source", "id").agg(F.count(F.lit(1)).alias("_v"))
-        .agg(F.count_if(F.col("_v") > 1).cast("double").alias("value"))
+    return ids.agg(
+        F.sum(F.col("rows") - F.col("versions")).alias("ledger_repeated_rows"),
+        F.count_if(F.col("versions") > 1).alias("ledger_conflicting_ids"),
+        F.sum("null_amounts").alias("ledger_null_amounts"),
+        F.sum("null_timestamps").alias("ledger_null_timestamps"),
+        F.sum("out_of_range").alias("ledger_out_of_range"),
+        (F.sum("no_rate") / F.sum("rows")).alias("ledger_missing_rate"),
     )
-    missing = backfilled.agg(
-        F.coalesce(F.count_if(F.col("exchange_rate").isNull()) / F.count(F.lit(1)), F.lit(0.0)).alias("value")
+
+
+def _export_figures(rows: DataFrame, name: str) -> DataFrame:
+    return _counted(rows).agg(
+        F.sum(F.col("copies") - 1).alias(f"{name}_repeated_rows"), _rows_where(F.col("amount").isNull()).alias(f"{name}_null_amounts")
     )
-    parts = [
-        _one("ledger_repeated_rows", _repeated_rows(ledger)),
-        _one("ledger_conflicting_ids", conflicting),
-        _one("ledger_null_amounts", ledger_counts.select(F.col("null_amounts").alias("value"))),
-        _one("ledger_null_timestamps", ledger_counts.select(F.col("null_ts").alias("value"))),
-        _one("ledger_out_of_range", ledger_counts.select(F.col("oor").alias("value"))),
-        _one("ledger_missing_rate", missing),
-        _one("bank_repeated_rows", _repeated_rows(bank)),
-        _one("bank_null_amounts", bank.agg(F.count_if(F.col("amount").isNull()).alias("value"))),
-        _one("invest_repeated_rows", _repeated_rows(invest)),
-        _one("invest_null_amounts", invest.agg(F.count_if(F.col("amount").isNull()).alias("value"))),
-    ]
-    out = reduce(DataFrame.unionByName, parts)
+
+
+def data_quality_report(ledger: DataFrame, candles_15m: DataFrame, bank: DataFrame, invest: DataFrame) -> DataFrame:
+    """Checks over the ledger, bank and brokerage tables; ``pass`` when 0.  Each table is read once."""
+    figures = [_ledger_figures(ledger, candles_15m), _export_figures(bank, "bank"), _export_figures(invest, "invest")]
+    out = reduce(DataFrame.unionByName, map(_checks, figures))
     return out.withColumn("status", F.when(F.col("value") == 0, "pass").otherwise("fail"))
