@@ -9,10 +9,12 @@ which take them as arguments.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from satstack.functions.money import FINE_SCALE, exact_sum0
 from satstack.functions.time import month_key
 from satstack.plans import banking as B
 from satstack.plans import categorizer as CAT
@@ -29,6 +31,7 @@ from satstack.plans import rewards as RW
 from satstack.plans import tax as TX
 from satstack.plans import snapshots as S
 from satstack.plans import transactions as TXN
+from satstack.plans import uploads as UP
 from satstack.sources import payloads as P
 from satstack.session import new_run_dir, reliable_checkpoint
 from satstack.sources.storage import publish_tables, read_published
@@ -41,6 +44,7 @@ SNAPSHOT_AS_OF = dt.date(2026, 1, 1)
 REPORT_END = dt.date(2025, 12, 31)
 YEAR_BEFORE_END = dt.date(2024, 12, 31)
 NET_WORTH_START = dt.date(2024, 1, 1)
+FORECAST_END = dt.date(2026, 3, 31)
 
 # Net worth to reach, and income to add each month.
 GOALS_USD = [100000.0, 250000.0]
@@ -200,6 +204,11 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.quarantine(Tables(spark, data_dir).export_rows)
 
 
+def audit_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded export file: repeats, unreadable rows and history missing before it."""
+    return UP.audit_uploads(L.normalize_exports(Tables(spark, data_dir).export_rows))
+
+
 def round_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger timestamp rounded to the nearest quarter hour, and its UTC date."""
     return L.round_timestamps(Tables(spark, data_dir).ledger_txns)
@@ -425,6 +434,12 @@ def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.recurring_payments(_bank(Tables(spark, data_dir)))
 
 
+def forecast_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's cash day by day for three months, and how large a purchase each day allows."""
+    t = Tables(spark, data_dir)
+    return B.forecast_cash(_bank(t), t.fin_accounts, REPORT_END, FORECAST_END)
+
+
 def spending_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusually large charges, first-seen merchants and monthly category spikes."""
     t = Tables(spark, data_dir)
@@ -520,6 +535,43 @@ def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return NW.weekly_summary(_net_worth(t), B.spending_rows(cls), B.income_rows(cls), flagged)
 
 
+# The household-finance tables, each with the columns that its summary adds up.
+FINANCE_TABLES = {
+    "Bank_Transactions_Unified": ("amount", "btc_equivalent"),
+    "Investment_Transactions_Unified": ("amount_usd", "btc_equivalent"),
+    "Spending_Categories_Monthly": ("total_spent", "btc_equivalent_spent"),
+    "Net_Worth_Snapshots": ("total_net_worth", None),
+    "Monthly_Cash_Flow": ("net_savings", None),
+    "Personal_Inflation_Metrics": ("weight_in_budget", None),
+}
+
+
+def build_finance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds and publishes all household-finance tables together; returns rows and totals per table and portfolio."""
+    t = Tables(spark, data_dir)
+    closes = _closes(t)
+    bank = reliable_checkpoint(B.with_btc_equivalent(_classified(t), closes).withColumn("transaction_id", B.transaction_id()))
+    traded = reliable_checkpoint(B.with_btc_equivalent(INV.with_transaction_ids(_inv(t)), closes, "amount_usd"))
+    spend = B.spending_rows(bank)
+    monthly = reliable_checkpoint(B.spending_by_category(spend))
+    history = INV.investment_value_history(traded, t.asset_prices, REPORT_END)
+    tables = [
+        bank, traded, monthly,
+        NW.net_worth_snapshots(t.fin_accounts, B.account_balance(bank, REPORT_END), history, _snapshots(t), NET_WORTH_START, REPORT_END),
+        B.monthly_cash_flow(bank, spend, t.ledger_txns),
+        B.personal_inflation(monthly),
+    ]
+    root = new_run_dir(spark, "finance_tables")
+    publish_tables(spark, dict(zip(FINANCE_TABLES, tables, strict=True)), root)
+    return reduce(DataFrame.unionByName, [
+        read_published(spark, root, name).groupBy(F.lit(name).alias("table_name"), "portfolio_id").agg(
+            F.count(F.lit(1)).alias("row_count"), exact_sum0(F.col(total), FINE_SCALE).alias("total"),
+            (exact_sum0(F.col(bitcoin), FINE_SCALE) if bitcoin else F.lit(None).cast("double")).alias("total_btc"),
+        )
+        for name, (total, bitcoin) in FINANCE_TABLES.items()
+    ])
+
+
 def financial_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bitcoin, bank and investment rows in one view with dollar and bitcoin amounts."""
     t = Tables(spark, data_dir)
@@ -534,6 +586,12 @@ def fifo_capital_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return TX.fifo_capital_gains(Tables(spark, data_dir).ledger_txns)
 
 
+def open_tax_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bitcoin purchase not yet fully sold, with its unrealised gain and long-term date."""
+    t = Tables(spark, data_dir)
+    return TX.open_tax_lots(t.ledger_txns, _quotes(t))
+
+
 def tax_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per portfolio and year: wages, dividends, interest and realised gains."""
     t = Tables(spark, data_dir)

@@ -99,3 +99,18 @@ def fifo_match(trades: DataFrame, keys: list[str], chunk: Column, order_cols: li
         *keys, "sell", F.lit(None).cast(row_type).alias("buy"), F.col("_un").alias("quantity")
     )
     return a.unionByName(b).unionByName(unmatched)
+
+
+def open_lots(trades: DataFrame, keys: list[str], chunk: Column, order_cols: list[str]) -> DataFrame:
+    """What is left of each Buy after all Sells: keys, ``buy`` (struct of the payload) and ``quantity`` (whole units, > 0).
+
+    Arguments are those of ``fifo_match``.  Sells take the oldest quantity first,
+    so all of them together have taken the axis up to the last one's end.
+    """
+    payload = [c for c in trades.columns if c not in keys]
+    t = trades.withColumn("_row", F.struct(*payload)).withColumn("qty", F.col("qty").cast(QTY)).withColumn("_chunk", chunk)
+    t = reliable_checkpoint(_prefix(t, keys, "_chunk", order_cols).select(*keys, "side", "qty", "_b", "_d", "_row"))
+    # Read back from files, so that the join can be split where one key has most trades.
+    taken = reliable_checkpoint(t.groupBy(*keys).agg(F.coalesce(F.max("_d"), F.lit(0)).alias("_taken")))
+    left = F.least(F.col("_b") - F.col("_taken"), F.col("qty"))
+    return t.filter(F.col("side") == "buy").join(taken, keys).select(*keys, F.col("_row").alias("buy"), left.alias("quantity")).filter("quantity > 0")

@@ -292,16 +292,14 @@ def spending_anomalies(spend: DataFrame, monthly: DataFrame, new_after_days: int
     return large.select(*out_cols).unionByName(new.select(*out_cols)).unionByName(spikes)
 
 
-def merchant_series(bank: DataFrame) -> DataFrame:
-    """Bank rows that can belong to a series, with the ``direction`` and ``merchant`` that name it.
+def with_series(bank: DataFrame) -> DataFrame:
+    """Adds the ``direction`` and ``merchant`` that name the series a row may belong to.
 
     Case, spacing and digits of a description don't matter, so a new reference
     number doesn't start a new series.
     """
     merchant = clean_description(F.regexp_replace(F.lower("description"), "[0-9]", ""))
-    return bank.filter(F.col("description").isNotNull() & (F.col("amount") != 0) & ~F.isnan("amount")).withColumns(
-        {"direction": F.when(F.col("amount") > 0, "in").otherwise("out"), "merchant": merchant}
-    )
+    return bank.withColumns({"direction": F.when(F.col("amount") > 0, "in").otherwise("out"), "merchant": merchant})
 
 
 def recurring_payments(bank: DataFrame, least_dates: int = 4, least_gap: int = 6, tolerance: int = 3) -> DataFrame:
@@ -311,7 +309,7 @@ def recurring_payments(bank: DataFrame, least_dates: int = 4, least_gap: int = 6
     middle ones); three quarters of the gaps must lie within ``tolerance`` of it.
     """
     series = ["portfolio_id", "account_id", "direction", "merchant"]
-    rows = merchant_series(bank)
+    rows = with_series(bank).filter(F.col("merchant").isNotNull() & (F.col("amount") != 0) & ~F.isnan("amount"))
     # A series has one row per day from here on, however many payments a day has.
     days = rows.groupBy(*series, "date").agg(F.count(F.lit(1)).alias("_n"))
     gap = F.datediff("date", F.lag("date").over(Window.partitionBy(*series).orderBy("date")))
@@ -328,10 +326,50 @@ def recurring_payments(bank: DataFrame, least_dates: int = 4, least_gap: int = 6
     )
 
 
+def forecast_cash(bank: DataFrame, accounts: DataFrame, last_day, end) -> DataFrame:
+    """Cash of each portfolio on every day after ``last_day`` up to ``end``, and what could be spent on it.
+
+    Series of payments that are due by then, or at most two days late, go on in
+    their rhythm; a late one is expected on the first day.  All other money moves
+    as it did in the same month a year before, spread evenly.  What is affordable
+    on a day never brings a later one below zero.
+    """
+    cash = accounts.filter(F.col("account_type").isin(CASH_TYPES))
+    rows = bank.join(cash.select("account_id"), "account_id", "left_semi")
+    last, end_c = F.to_date(F.lit(str(last_day))), F.to_date(F.lit(str(end)))
+    first, name = F.date_add(last, 1), ["account_id", "direction", "merchant"]
+    series = recurring_payments(rows).filter(F.col("next_expected_date") >= F.date_sub(last, 2))
+    times = F.explode(F.sequence(F.lit(0), F.floor(F.datediff(end_c, "next_expected_date") / F.col("gap_days")))).alias("_i")
+    due = series.filter(F.col("next_expected_date") <= end_c).select("*", times)
+    due = due.withColumn("date", F.greatest(first, F.expr("date_add(next_expected_date, cast(_i * gap_days as int))")))
+    expected = due.groupBy("portfolio_id", "date").agg(
+        *[F.sum(F.when(F.col("direction") == way, F.col("typical_amount"))).alias(f"expected_{way}") for way in ("in", "out")]
+    )
+    year_before = with_series(rows).filter(F.col("date").between(F.add_months(first, -12), F.add_months(end_c, -12)))
+    others = year_before.join(series.select(*name), name, "left_anti").groupBy("portfolio_id", F.trunc(F.add_months("date", 12), "month").alias("_month")).agg(
+        (F.sum(cents(F.col("amount"))).cast("double") / F.day(F.last_day(F.max("date")))).alias("other_change")
+    )
+    start = account_balance(rows, last_day).filter(F.col("date") == last).join(cash.select("account_id", "portfolio_id"), "account_id")
+    start = start.groupBy("portfolio_id").agg(F.sum("balance_cents").cast("double").alias("_start"))
+    days = accounts.select("portfolio_id").distinct().select("portfolio_id", F.explode(F.sequence(first, end_c)).alias("date"))
+    days = days.withColumn("_month", F.trunc("date", "month")).join(expected, ["portfolio_id", "date"], "left")
+    days = days.join(others, ["portfolio_id", "_month"], "left").join(start, "portfolio_id", "left").fillna(0.0)
+    order = Window.partitionBy("portfolio_id").orderBy("date")
+    moved = F.sum(F.col("expected_in") - F.col("expected_out") + F.col("other_change")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    days = days.withColumn("projected_cash", F.col("_start") + moved)
+    lowest = F.min("projected_cash").over(order.rowsBetween(0, Window.unboundedFollowing))
+    return days.select(
+        "portfolio_id", "date", "expected_in", "expected_out", "other_change", "projected_cash", F.greatest(lowest, F.lit(0.0)).alias("affordable_usd")
+    )
+
+
 def stable_transaction_id(bank: DataFrame) -> DataFrame:
     """A content hash of the row key: equal across re-imports, distinct per repeat."""
-    payload = F.to_json(F.struct(*ROW_KEY), {"ignoreNullFields": "false"})
-    return bank.select(*ROW_KEY, F.sha2(payload, 256).alias("transaction_id"))
+    return bank.select(*ROW_KEY, transaction_id().alias("transaction_id"))
+
+
+def transaction_id() -> Column:
+    return F.sha2(F.to_json(F.struct(*ROW_KEY), {"ignoreNullFields": "false"}), 256)
 
 
 def record_bank_transactions(bank: DataFrame, entries: DataFrame) -> DataFrame:

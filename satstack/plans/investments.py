@@ -54,28 +54,32 @@ def normalize_investments(invest_txns: DataFrame, accounts: DataFrame) -> DataFr
     return _typed(invest_txns, accounts).filter(~F.col("symbol").eqNullSafe(F.lit(BTC_SYMBOL)))
 
 
+def with_transaction_ids(typed: DataFrame) -> DataFrame:
+    """Adds a ``transaction_id``: the digest of the row and the number of its copy, in whatever order rows are read."""
+    # Equal rows are counted first and numbered afterwards: no window over a hot account.
+    counted = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    key = F.to_json(F.struct(*typed.columns, "_copy"), {"ignoreNullFields": "false"})
+    return rows.select(*typed.columns, F.sha2(key, 256).alias("transaction_id"))
+
+
 def bitcoin_feed(invest_txns: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bitcoin rows of brokerage exports in ledger form; returns (feed, rejects).
 
     Buys and rewards become ledger Buys, Sells stay Sells.  Rows of another
-    action or without a quantity are rejected with a ``reason``.  An id is the
-    digest of the row and the number of its copy, so it doesn't depend on the
-    order in which rows are read.
+    action or without a quantity are rejected with a ``reason``.
     """
     typed = _typed(invest_txns, accounts).filter(F.col("symbol") == BTC_SYMBOL)
-    # Equal rows are counted first and numbered afterwards: no window over a hot account.
-    counted = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
-    rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    rows = with_transaction_ids(typed)
     type_ = F.when(F.col("action").isin("buy", "reward"), "Buy").when(F.col("action") == "sell", "Sell")
     no_quantity = F.col("quantity").isNull() | F.isnan("quantity") | (F.col("quantity") == 0)
     rows = rows.withColumn("type", type_).withColumn(
         "reason", F.when(F.col("type").isNull(), "no_trade").when(no_quantity, "no_quantity")
     )
-    key = F.to_json(F.struct(*typed.columns, "_copy"), {"ignoreNullFields": "false"})
     sources = accounts.select("account_id", F.col("institution").alias("source"))
     feed = rows.filter(F.col("reason").isNull()).join(sources, "account_id").select(
         "portfolio_id",
-        F.sha2(key, 256).alias("id"),
+        F.col("transaction_id").alias("id"),
         F.col("date").cast("timestamp").alias("timestamp"),
         "source", "type",
         F.abs("quantity").alias("amount_btc"),

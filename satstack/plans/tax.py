@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from satstack.operators.fifo import fifo_match
+from satstack.operators.fifo import fifo_match, open_lots
 from satstack.plans.banking import INTEREST_MARKER, WAGE_MARKERS, _contains_any, _or_zero
+from satstack.plans.prices import BTC_PAIR
 
 #: Hundredths of a satoshi; a 64-bit sum of them holds many times all bitcoin there can be.
 UNITS_PER_BTC = 10**10
 
 
-def fifo_capital_gains(ledger: DataFrame) -> DataFrame:
-    """Every Sell matched to the oldest remaining Buys of its portfolio.
+#: A smaller rest of a purchase counts as sold.
+LEAST_LOT_BTC = 0.000000005
 
-    Sources are pooled; Sends and Receives are ignored; oversold quantity
-    gives one row without a Buy whose gain is the whole proceeds.  Quantities
-    are matched in units of 1e-10 BTC; a smaller trade counts as one unit.
-    """
-    trades = ledger.filter(
+TRADE_ORDER = ["timestamp", "_rank", "id", "amount_btc", "amount_usd"]
+
+
+def _trades(ledger: DataFrame) -> DataFrame:
+    """Buys and Sells with a time and amounts, in units of 1e-10 BTC; a smaller trade counts as one unit."""
+    return ledger.filter(
         F.col("type").isin("Buy", "Sell")
         & F.col("timestamp").isNotNull()
         & (F.col("amount_btc") > 0)
@@ -31,8 +33,35 @@ def fifo_capital_gains(ledger: DataFrame) -> DataFrame:
         "id", "timestamp", "amount_btc", "amount_usd",
         F.when(F.col("type") == "Buy", 0).otherwise(1).alias("_rank"),
     )
-    order = ["timestamp", "_rank", "id", "amount_btc", "amount_usd"]
-    pieces = fifo_match(trades, ["portfolio_id"], F.to_date("timestamp"), order)
+
+
+def open_tax_lots(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Every Buy not yet fully sold, with what is left of it at cost and at the spot price.
+
+    ``long_term_from`` is the first day on which a sale of it counts as long-term.
+    Repeated Buys are lots of their own.
+    """
+    lots = open_lots(_trades(ledger), ["portfolio_id"], F.to_date("timestamp"), TRADE_ORDER)
+    left = F.col("quantity") / F.lit(UNITS_PER_BTC)
+    lots = lots.select("portfolio_id", "buy", left.alias("remaining_btc")).filter(F.col("remaining_btc") >= LEAST_LOT_BTC)
+    # One row at most: the quote of one pair.
+    spot = quotes.filter(F.col("pair") == BTC_PAIR).select("pair", "price")
+    lots = lots.withColumn("pair", F.lit(BTC_PAIR)).join(F.broadcast(spot), "pair", "left")
+    cost, value = F.col("remaining_btc") * F.col("buy.amount_usd") / F.col("buy.amount_btc"), F.col("remaining_btc") * F.col("price")
+    return lots.select(
+        "portfolio_id", F.col("buy.id").alias("buy_id"), F.col("buy.timestamp").alias("acquired"), "remaining_btc",
+        cost.alias("cost_usd"), value.alias("market_value_usd"), (value - cost).alias("unrealized_gain_usd"),
+        F.date_add(F.add_months(F.to_date("buy.timestamp"), 12), 1).alias("long_term_from"),
+    )
+
+
+def fifo_capital_gains(ledger: DataFrame) -> DataFrame:
+    """Every Sell matched to the oldest remaining Buys of its portfolio.
+
+    Sources are pooled; Sends and Receives are ignored; oversold quantity
+    gives one row without a Buy whose gain is the whole proceeds.
+    """
+    pieces = fifo_match(_trades(ledger), ["portfolio_id"], F.to_date("timestamp"), TRADE_ORDER)
     q = F.col("quantity") / F.lit(UNITS_PER_BTC)
     cost = q * F.col("buy.amount_usd") / F.col("buy.amount_btc")
     proceeds = q * F.col("sell.amount_usd") / F.col("sell.amount_btc")

@@ -10,8 +10,8 @@ from satstack.plans import tax as TX
 from tests.conftest import data_root
 
 
-def brute_fifo(rows):
-    """rows: (portfolio_id, id, ts, type, btc, usd) of valid Buys and Sells."""
+def brute_fifo(rows, left=None):
+    """rows: (portfolio_id, id, ts, type, btc, usd) of valid Buys and Sells.  What is left of Buys is added to ``left``."""
     out = []
     by_p = collections.defaultdict(list)
     for r in rows:
@@ -33,6 +33,8 @@ def brute_fifo(rows):
                     lots.popleft()
             if q > 0:
                 out.append((pid, rid, None, q))
+        if left is not None:
+            left += [(pid, rid, q) for q, rid, _, _ in lots]
     return sorted(out, key=lambda r: (r[0], r[1], r[2] or "", r[3]))
 
 
@@ -49,6 +51,42 @@ def test_fifo_matches_lot_queue(spark, folder):
     ).collect()
     got = sorted(((r[0], r[1], r[2], r[3]) for r in got), key=lambda r: (r[0], r[1], r[2] or "", r[3]))
     assert got == expected
+    left = []
+    brute_fifo(rows, left)
+    quotes = spark.createDataFrame([("XXBTZUSD", 50000.0)], "pair string, price double")
+    lots = TX.open_tax_lots(spark.read.parquet(path), quotes).select(
+        "portfolio_id", "buy_id", F.round(F.col("remaining_btc") * TX.UNITS_PER_BTC).cast("long")
+    ).collect()
+    assert sorted(map(tuple, lots)) == sorted(lot for lot in left if lot[2] >= TX.LEAST_LOT_BTC * TX.UNITS_PER_BTC)
+
+
+def test_open_lots_by_hand(spark):
+    # Made-up trades: one lot partly sold, one bought on a leap day, and a portfolio without sales.
+    rows = [(1, "a", "2023-05-01 23:59:59", "Buy", 1.0, 100.0), (1, "b", "2024-02-29 12:00:00", "Buy", 2.0, 300.0),
+            (1, "s", "2024-03-01 00:00:00", "Sell", 0.75, 100.0), (1, "x", "2024-03-02 00:00:00", "Send", 1.0, 100.0), (2, "c", "2024-01-01 00:00:00", "Buy", 4.0, 8.0)]
+    df = spark.createDataFrame(rows, "portfolio_id bigint, id string, ts string, type string, amount_btc double, amount_usd double")
+    quotes = spark.createDataFrame([("XXBTZUSD", 200.0)], "pair string, price double")
+    ledger = df.withColumn("timestamp", F.to_timestamp("ts"))
+    got = {r.buy_id: (r.remaining_btc, r.cost_usd, r.market_value_usd, r.unrealized_gain_usd, str(r.long_term_from)) for r in TX.open_tax_lots(ledger, quotes).collect()}
+    assert got == {"a": (0.25, 25.0, 50.0, 25.0, "2024-05-02"), "b": (2.0, 300.0, 400.0, 100.0, "2025-03-01"), "c": (4.0, 8.0, 800.0, 792.0, "2025-01-02")}
+    unpriced = TX.open_tax_lots(ledger, quotes.limit(0)).collect()
+    assert len(unpriced) == 3 and all(r.market_value_usd is None and r.unrealized_gain_usd is None for r in unpriced)
+
+
+def test_tax_year_by_hand(spark):
+    # Made-up rows of one owner: wages, a refund, interest of both kinds, a dividend and three sales.
+    day = lambda text: F.to_date(F.lit(text))
+    bank = spark.createDataFrame(
+        [("ACME payroll 7", 100.0), ("Dir Dep x", 20.0), ("PAYROLL fix", -5.0), ("Interest payment", 1.5), ("Shop", -9.0), (None, 4.0)], "description string, amount double"
+    ).select(F.lit(1).cast("long").alias("portfolio_id"), day("2024-12-31").alias("date"), "description", "amount")
+    inv = spark.createDataFrame([("dividend", 7.0), ("interest", 0.5), ("buy", -50.0), ("dividend", None)], "action string, amount_usd double").select(
+        F.lit(1).cast("long").alias("portfolio_id"), day("2024-01-01").alias("date"), "action", "amount_usd"
+    )
+    gains = spark.createDataFrame([(False, 3.0, "2024-06-01"), (True, -2.0, "2024-06-01"), (True, 10.0, "2025-01-01")], "long_term boolean, gain_usd double, d string").select(
+        F.lit(1).cast("long").alias("portfolio_id"), F.to_timestamp("d").alias("disposed"), "long_term", "gain_usd"
+    )
+    got = {r.year: tuple(r)[2:] for r in TX.tax_year_summary(bank, inv, gains).collect()}
+    assert got == {2024: (120.0, 7.0, 2.0, 3.0, -2.0), 2025: (0.0, 0.0, 0.0, 0.0, 10.0)}
 
 
 def test_oversold_sell_keeps_its_quantity(spark):

@@ -1,5 +1,10 @@
 """Plan shapes that matter at scale."""
 
+import re
+from collections import Counter
+
+import pytest
+
 from satstack import jobs
 
 
@@ -51,3 +56,13 @@ def test_asof_join_keeps_probes_out_of_windows(spark, sf001):
     assert specs
     # Windows run over lookup rows per time bucket, or over the per-bucket table.
     assert all(spec.startswith("_rb") for spec in specs)
+
+
+@pytest.mark.parametrize("name", [
+    "ingest_rewards", "build_ledger", "data_quality_report", "follow_link", "spending_anomalies", "weekly_summary", "net_worth_snapshots",
+    "investment_value_history", "account_balance",
+])
+def test_large_tables_are_scanned_twice_at_most(spark, sf001, name):
+    scans = Counter(re.findall(r"(\w+)\.parquet", jobs.__dict__[name](spark, sf001)._jdf.queryExecution().sparkPlan().toString()))
+    for table in ("ledger_txns", "bank_txns", "invest_txns", "export_rows", "transfer_pages"):
+        assert scans[table] <= 2, scans
