@@ -71,21 +71,20 @@ def read_export_csv(spark: SparkSession, paths: list[str], source: str, portfoli
     """Reads uploaded CSV files of one source with a declared all-text schema.
 
     Produces the export-row form ``(upload_id, portfolio_id, source,
-    file_name, row_no, ...)`` that the normalisers read.
+    file_name, row_no, ...)`` that the normalisers read.  Each file is an upload
+    of its own: the first has ``upload_id``, and the others follow in the order of
+    ``paths``.
     """
-    raw = spark.read.schema(EXPORT_CSV_SCHEMA).option("header", True).csv(paths)
-
-    with_file = raw.withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)).withColumn(
-        "_mono", F.monotonically_increasing_id()
-    )
-    row_no = F.row_number().over(Window.partitionBy("file_name").orderBy("_mono")).cast("int")
-    return with_file.select(
-        F.lit(upload_id).cast("bigint").alias("upload_id"),
-        F.lit(portfolio_id).cast("bigint").alias("portfolio_id"),
-        F.lit(source).alias("source"),
-        "file_name",
-        row_no.alias("row_no"),
-        "tx_time", "raw_type", "amount_btc", "amount_usd", "rate", "fee", "fee_currency", "notes", "ref_id",
+    files = [
+        spark.read.schema(EXPORT_CSV_SCHEMA).option("header", True).csv(path).withColumns({
+            "upload_id": F.lit(number).cast("bigint"), "file_name": F.lit(path.rsplit("/", 1)[-1]), "_mono": F.monotonically_increasing_id()
+        })
+        for number, path in enumerate(paths, upload_id)
+    ]
+    row_no = F.row_number().over(Window.partitionBy("upload_id").orderBy("_mono")).cast("int")
+    return reduce(DataFrame.unionByName, files).select(
+        "upload_id", F.lit(portfolio_id).cast("bigint").alias("portfolio_id"), F.lit(source).alias("source"), "file_name", row_no.alias("row_no"),
+        *EXPORT_CSV_SCHEMA.names,
     )
 
 

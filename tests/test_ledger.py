@@ -78,3 +78,17 @@ def test_reading_export_csv_files(spark, tmp_path):
     norm = {r["row_no"]: r for r in L.normalize_exports(rows).collect()}
     assert norm[1]["reason"] is None and norm[1]["amount_usd"] == 203.54 and norm[1]["exchange_rate"] == 27315.44
     assert norm[2]["reason"] == "bad_amount"
+
+
+def test_each_csv_file_is_an_upload(spark, tmp_path):
+    # Made-up exports that share a file name in two folders.
+    header = "tx_time,raw_type,amount_btc,amount_usd,rate,fee,fee_currency,notes,ref_id\n"
+    paths = []
+    for name, ids in (("may", "ab"), ("june", "cde")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "export.csv").write_text(header + "".join(f",Sent,1,,,,,,{i}\n" for i in ids))
+        paths.append(f"{tmp_path}/{name}/export.csv")
+    rows = L.read_export_csv(spark, paths, "Sparrow", portfolio_id=9, upload_id=3).collect()
+    assert {(r.upload_id, r.row_no): (r.file_name, r.ref_id) for r in rows} == {
+        (3, 1): ("export.csv", "a"), (3, 2): ("export.csv", "b"), (4, 1): ("export.csv", "c"), (4, 2): ("export.csv", "d"), (4, 3): ("export.csv", "e"),
+    }
