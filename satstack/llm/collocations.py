@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from satstack.llm.steps import finished
+from satstack.llm.steps import finished, small_batches
 from satstack.llm.textbytes import MULTIPLIER, Words, mix, text_groups, utf8
 
 #: Pieces end at these bytes; within them, spaces and tabs part the words.
@@ -28,14 +28,14 @@ BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 BETWEEN = BREAKS | np.isin(np.arange(256), [0x20, 0x09])
 
 #: Bytes of text looked at together, and those for which one slice is made.
-BLOCK, SLICE_BYTES = 1 << 22, 1 << 26
+BLOCK, SLICE_BYTES = 1 << 21, 1 << 26
 LEAST_SLICES, MOST_SLICES = 6, 20  # as powers of two
 
 #: Bits, as a power of two, of the filter that tells the second pass what may be frequent.  Its size never grows.
 FILTER = 27
 
 #: Phrases that a task holds before it passes their counts on.
-PENDING = 1 << 23
+PENDING = 1 << 22
 
 NO_LANGUAGE = "und"
 
@@ -226,7 +226,8 @@ def frequent_phrases(docs: DataFrame, least: int, most: int, text_col: str = "te
     slices = min(max((size // SLICE_BYTES).bit_length(), LEAST_SLICES), MOST_SLICES)
     partial = texts.mapInArrow(_partial_counts(slices, most), "slice int, mass long, keys binary, counts binary")
     partial = partial.repartition(1 << slices, "slice").sortWithinPartitions("slice", F.desc("mass"))
-    parts = partial.mapInArrow(_summaries(slices, least), "slice int, bits binary").collect()
+    with small_batches(spark):
+        parts = partial.mapInArrow(_summaries(slices, least), "slice int, bits binary").collect()
     bits = np.zeros((1 << slices, 1 << FILTER - slices - 3), np.uint8)
     for row in parts:
         bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
@@ -251,7 +252,9 @@ def collocations(
     Null texts count as empty, null languages as ``und``.  Repeated rows count as
     often as they occur.  An empty table gives no rows.  Other columns are not read.
     """
-    counts = finished(frequent_phrases(docs, least, most_words, text_col, lang_col))
+    phrases = frequent_phrases(docs, least, most_words, text_col, lang_col)
+    with small_batches(docs.sparkSession):
+        counts = finished(phrases)
     words = F.split("phrase", " ")
     phrases = counts.select("lang", "phrase", F.col("f").alias("a"), words.alias("words")).filter(F.size("words") > 1)
 
