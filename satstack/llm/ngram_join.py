@@ -12,9 +12,17 @@ n-grams that two documents share.  Only entries that can matter are formed:
   two sizes, are dropped.
 
 A column is first multiplied with one of its documents.  Documents that this
-links are one component, and only pairs that could still join two components
-are formed afterwards, so a large group of near copies doesn't become all its
-pairs.  Every pair is judged on whole sets.
+links are one component.  Of the documents that could still join two
+components, the n-grams that a second component has are counted:
+
+* a document can share no more than these, which bounds its overlaps, and of
+  two linked documents the smaller one has nearly only such n-grams;
+* the document with the largest part of them is the likeliest source of near
+  copies that aren't similar enough to each other, so each document is judged
+  against such a centre next.
+
+What is left is multiplied in full.  A large group of near copies thus doesn't
+become all its pairs, and every link is judged on whole sets.
 """
 
 from __future__ import annotations
@@ -23,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from satstack.llm.components import components
@@ -32,6 +40,7 @@ from satstack.llm.textbytes import MULTIPLIER, Words, mix, shingles, text_groups
 
 WORDS, PERCENT = 5, 75
 SKETCH, SKETCH_PARTS = 1 << 20, 64
+PAIR = ("a", "b", "component_a", "component_b")
 
 
 def _sets(column, words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -80,16 +89,21 @@ def gram_levels(texts: DataFrame, words: int) -> np.ndarray:
     return levels.ravel()
 
 
+def _set_keys(codes: np.ndarray, starts: np.ndarray, size: np.ndarray) -> pa.Array:
+    """64 bits for each set, the sum of its n-grams' codes."""
+    sums = np.append(np.uint64(0), np.cumsum(codes, dtype=np.uint64))
+    return pa.array(mix(sums[starts + size] - sums[starts]).view(np.int64))
+
+
 def _first_grams(words: int, percent: int, levels):
-    """Arrow function from (id, text) to the size and key of each set, and the n-grams that a similar set must share."""
+    """Arrow function from (id, text) to the size and 128-bit key of each set, and the n-grams that a similar set must share."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, grams, text in _sets(batch.column(1), words):
                 size = np.bincount(text, minlength=last - first)
                 starts = np.cumsum(size) - size
-                spread = np.append(np.cumsum(mix(grams + MULTIPLIER), dtype=np.uint64), np.uint64(0))
-                key = mix(spread[starts + size - 1] - np.where(starts > 0, spread[starts - 1], np.uint64(0)) + size.astype(np.uint64))
+                keys = [_set_keys(mix(grams * MULTIPLIER + np.uint64(k)), starts, size) for k in (1, 2)]
                 level = levels.value[(grams & np.uint64(SKETCH - 1)).astype(np.int64)]
                 order = np.lexsort((grams, level, text))
                 most = size - -(-size * percent // 100) + 1
@@ -97,54 +111,83 @@ def _first_grams(words: int, percent: int, levels):
                 taken = grams[order][place < np.repeat(most, size)]
                 ends = np.append(0, np.cumsum(np.where(size > 0, most, 0)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], pa.array(size), pa.array(key.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(taken.view(np.int64)))],
-                    names=["id", "size", "key", "grams"],
+                    [batch.column(0)[first:last], pa.array(size), *keys, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(taken.view(np.int64)))],
+                    names=["id", "size", "key", "key2", "grams"],
                 )
 
     return scan
 
 
 def _whole_sets(words: int):
-    """Arrow function from (key, text) to all n-grams of each set."""
+    """Arrow function from (id, text) to all n-grams of each set."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, grams, text in _sets(batch.column(1), words):
                 ends = np.append(0, np.cumsum(np.bincount(text, minlength=last - first)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.view(np.int64)))], names=["key", "set"]
+                    [batch.column(0)[first:last], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.view(np.int64)))], names=["id", "set"]
                 )
 
     return scan
 
 
+def _least_shared(percent: int) -> Column:
+    """How many n-grams two sets of ``size_a`` and ``size_b`` have in common at least if they are similar enough."""
+    return F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
+
+
 def _overlaps(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of rows whose first n-grams overlap enough, from one entry (a, b, size_a, size_b) for each column.
+    """Pairs of sets whose first n-grams overlap enough, from one entry for each column that they share.
 
     All but the first n-grams of a set are fewer than ``percent`` of it.  Of two
     sets, the one whose first n-grams end earlier in the common order has all
     that it shares with the other up to there among the other's first as well.
     """
-    x, y = F.col("size_a"), F.col("size_b")
-    up = lambda part, whole: F.floor((part + whole - 1) / whole)
-    shared = up((x + y) * percent, F.lit(100 + percent))
-    least = shared - up(F.greatest(x, y) * percent, F.lit(100)) + 1
-    fits = F.least(x, y) * 100 >= F.greatest(x, y) * percent
-    counted = entries.filter(fits).groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("n"))
-    return counted.filter(F.col("n") >= least).select("a", "b")
-
-
-def _linked(pairs: DataFrame, texts: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose whole sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = finished(
-        texts.join(rows.join(needed, "key").select("id", "key"), "id").select("key", "text").mapInArrow(_whole_sets(words), "key long, set array<long>")
-    )
-    both = pairs.join(sets.select(F.col("key").alias("b"), F.col("set").alias("theirs")), "b").join(
-        sets.select(F.col("key").alias("a"), "set"), "a"
-    )
+    larger = F.greatest("size_a", "size_b")
+    fits = F.least("size_a", "size_b") * 100 >= larger * percent
+    counted = entries.filter(fits).groupBy(*PAIR, "size_a", "size_b").agg(F.count(F.lit(1)).alias("n"))
+    return counted.filter(F.col("n") > _least_shared(percent) - F.ceil(larger * percent / 100)).select(*PAIR)
+
+
+def _sets_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """All n-grams (``set``) of the texts that ``ids`` names."""
+    return finished(texts.join(ids.distinct(), "id").select("id", "text").mapInArrow(_whole_sets(words), "id long, set array<long>"))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between components, from those ``pairs`` whose whole sets are similar enough."""
+    sets = _sets_of(texts, pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))), words)
+    both = pairs.join(sets.select(F.col("id").alias("b"), F.col("set").alias("theirs")), "b").join(sets.select(F.col("id").alias("a"), "set"), "a")
     shared = F.size(F.array_intersect("set", "theirs"))
-    return both.filter(shared * 100 >= (F.size("set") + F.size("theirs") - shared) * percent).select("a", "b")
+    similar = both.filter(shared * 100 >= (F.size("set") + F.size("theirs") - shared) * percent)
+    return finished(similar.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")).distinct())
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, component) after components that ``links`` joins have become one."""
+    merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    return finished(groups.join(merged, "component", "left").select("id", F.coalesce("merged", "component").alias("component")))
+
+
+def _between_components(matrix: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of ``matrix`` in columns that more than one component has, with the component of each."""
+    grouped = matrix.join(groups, "id")
+    mixed = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("gram")
+    return finished(grouped.join(finished(mixed), "gram", "left_semi"))
+
+
+def _most_shared(left: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """For each document of ``left``, how many of its n-grams a document of another component there has (``most``)."""
+    members = left.select("id", "component").distinct()
+    grams = _sets_of(texts, members.select("id"), words).join(members, "id").select("id", "component", F.explode("set").alias("gram"))
+    common = grams.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("gram")
+    return finished(grams.join(finished(common), "gram", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("most")))
+
+
+def _side(entries: DataFrame, end: str) -> DataFrame:
+    """The entries as one end of pairs: ``id`` becomes ``a`` or ``b``, and other columns get it as a suffix."""
+    return entries.select("gram", F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("size", "component", "most")))
 
 
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,33 +201,36 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     levels = docs.sparkSession.sparkContext.broadcast(gram_levels(texts, words))
-    found = finished(texts.mapInArrow(_first_grams(words, percent, levels), "id long, size long, key long, grams array<long>"))
+    found = finished(texts.mapInArrow(_first_grams(words, percent, levels), "id long, size long, key long, key2 long, grams array<long>"))
     full = found.filter("size > 0")
-    rows = finished(full.groupBy("key").agg(F.min("id").alias("id")))
-    entries = full.join(rows.select("id"), "id").select("key", "size", F.explode("grams").alias("gram"))
-    columns = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "size")).alias("one")).filter("n > 1")
-    matrix = finished(entries.join(columns.select("gram", F.col("one.key").alias("a"), F.col("one.size").alias("size_a")), "gram"))
-
-    stars = matrix.filter("key <> a").select("a", F.col("key").alias("b"), "size_a", F.col("size").alias("size_b"))
-    first = finished(_overlaps(stars, percent))
-    links = finished(_linked(first, texts, rows, words, percent))
-    group = components(links).withColumnRenamed("node", "key")
-    grouped = matrix.join(group, "key", "left").select("gram", "key", "size", F.coalesce("component", "key").alias("component"))
-    mixed = grouped.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("gram")
-    left = finished(grouped.join(mixed, "gram", "left_semi"))
-    one, other = (left.select("gram", F.col("key").alias(k), F.col("size").alias(f"size_{k}"), F.col("component").alias(f"component_{k}")) for k in "ab")
-    rest = _overlaps(one.join(other, "gram").filter("a < b and component_a <> component_b"), percent)
-    more = finished(_linked(finished(rest.join(first, ["a", "b"], "left_anti")), texts, rows, words, percent))
-    joined = more
-    for end in "ab":  # only links between components are left
-        known = group.select(F.col("key").alias(end), F.col("component").alias("to"))
-        joined = joined.join(known, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
-    merged = components(joined.distinct()).select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    smallest = (
-        rows.join(group, "key", "left").select("key", "id", F.coalesce("component", "key").alias("component"))
-        .join(merged, "component", "left").select("key", "id", F.coalesce("merged", "component").alias("component"))
+    same = finished(full.groupBy("key", "key2").agg(F.min("id").alias("first")))  # equal sets are one row, named by its smallest id
+    entries = full.join(same.select(F.col("first").alias("id")), "id").select("id", "size", F.explode("grams").alias("gram"))
+    columns = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "size")).alias("one")).filter("n > 1")
+    matrix = finished(entries.join(columns.select("gram", "one"), "gram"))
+
+    stars = matrix.filter("id <> one.id").selectExpr(
+        "one.id as a", "id as b", "one.id as component_a", "id as component_b", "one.size as size_a", "size as size_b"
     )
-    named = smallest.join(smallest.groupBy("component").agg(F.min("id").alias("component_id")).hint("merge"), "component").select("key", "component_id")
-    return found.join(named, (found["key"] == named["key"]) & (found["size"] > 0), "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+    groups = _merged(same.selectExpr("first as id", "first as component"), _linked(finished(_overlaps(stars, percent)), texts, words, percent))
+    matrix = matrix.select("gram", "id", "size")
+
+    left = _between_components(matrix, groups)
+    most = _most_shared(left, texts, words)
+    left = finished(left.join(most, "id").filter(F.col("most") * 100 >= F.col("size") * percent))
+    possible = (F.col("component_a") != F.col("component_b")) & (F.least("most_a", "most_b") >= _least_shared(percent))
+    centre = F.max_by(F.struct("id", "size", "component", "most"), F.struct(F.col("most") / F.col("size"), -F.col("id")))
+    centres = finished(left.groupBy("gram").agg(centre.alias("one")).select("gram", "one.*"))
+    near = _side(left, "b").join(_side(centres, "a"), "gram").filter(possible).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"))
+    nearest = near.groupBy("b", "component_b").agg(F.max_by(F.struct("a", "component_a"), F.struct("n", -F.col("a"))).alias("one"))
+    groups = _merged(groups, _linked(finished(nearest.select("b", "component_b", "one.*")), texts, words, percent))
+
+    left = _between_components(left.drop("component"), groups)
+    smaller = left.filter(F.col("most") * (100 + percent) >= F.col("size") * 2 * percent)  # of two linked sets, the smaller one is such
+    ordered = F.struct("size_a", "a") < F.struct("size_b", "b")
+    rest = _overlaps(_side(smaller, "a").join(_side(left, "b"), "gram").filter(ordered & possible), percent)
+    groups = _merged(groups, _linked(finished(rest), texts, words, percent))
+
+    named = finished(same.join(groups.withColumnRenamed("id", "first"), "first").select("key", "key2", "component"))
+    return found.join(named.hint("merge"), ["key", "key2"], "left").select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")
     )
