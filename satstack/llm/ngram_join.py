@@ -12,14 +12,12 @@ n-grams that two documents share.  Only entries that can matter are formed:
   two sizes, are dropped.
 
 A column is first multiplied with one of its documents.  Documents that this
-links are one component.  Of the documents that could still join two
-components, the n-grams that a second component has are counted:
-
-* a document can share no more than these, which bounds its overlaps, and of
-  two linked documents the smaller one has nearly only such n-grams;
-* the document with the largest part of them is the likeliest source of near
-  copies that aren't similar enough to each other, so each document is judged
-  against such a centre next.
+links are one component.  Pairs that could still join two components
+are bounded by the columns that a second component has at all: a document whose
+rare n-grams are mostly its own can't be similar enough to another one of its
+size.  The document with the fewest of its own is the likeliest source of near
+copies that aren't similar enough to each other, so each document is judged
+against such a centre next.
 
 What is left is multiplied in full.  A large group of near copies thus doesn't
 become all its pairs, and every link is judged on whole sets.
@@ -96,7 +94,10 @@ def _set_keys(codes: np.ndarray, starts: np.ndarray, size: np.ndarray) -> pa.Arr
 
 
 def _first_grams(words: int, percent: int, levels):
-    """Arrow function from (id, text) to the size and 128-bit key of each set, and the n-grams that a similar set must share."""
+    """Arrow function from (id, text) to the size and 128-bit key of each set, and its first n-grams, of which a similar set must share one.
+
+    ``last`` is the place of the last of them in the common order.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,9 +111,11 @@ def _first_grams(words: int, percent: int, levels):
                 place = np.arange(len(grams)) - np.repeat(starts, size)
                 taken = grams[order][place < np.repeat(most, size)]
                 ends = np.append(0, np.cumsum(np.where(size > 0, most, 0)))
+                rank = (level.astype(np.int64) << 55) + (grams >> np.uint64(9)).astype(np.int64)
+                place_of_last = np.append(rank[order], 0)[np.where(size > 0, starts + most - 1, -1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], pa.array(size), *keys, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(taken.view(np.int64)))],
-                    names=["id", "size", "key", "key2", "grams"],
+                    [batch.column(0)[first:last], pa.array(size), *keys, pa.array(place_of_last), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(taken.view(np.int64)))],
+                    names=["id", "size", "key", "key2", "last", "grams"],
                 )
 
     return scan
@@ -177,17 +180,20 @@ def _between_components(matrix: DataFrame, groups: DataFrame) -> DataFrame:
     return finished(grouped.join(finished(mixed), "gram", "left_semi"))
 
 
-def _most_shared(left: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """For each document of ``left``, how many of its n-grams a document of another component there has (``most``)."""
-    members = left.select("id", "component").distinct()
-    grams = _sets_of(texts, members.select("id"), words).join(members, "id").select("id", "component", F.explode("set").alias("gram"))
-    common = grams.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("gram")
-    return finished(grams.join(finished(common), "gram", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("most")))
+def _most_shared(left: DataFrame, last: DataFrame, percent: int) -> DataFrame:
+    """``left`` with the place where each document's first n-grams end, and a bound (``most``).
+
+    A document can't share more than ``most`` with one of another component whose
+    first n-grams end later: what it has in ``left``, and all that comes after.
+    """
+    after = F.ceil(F.col("size") * percent / 100) - 1
+    bounds = left.groupBy("id", "size").agg(F.count(F.lit(1)).alias("n")).select("id", (F.col("n") + after).alias("most"))
+    return finished(left.join(bounds.join(last, "id"), "id"))
 
 
 def _side(entries: DataFrame, end: str) -> DataFrame:
     """The entries as one end of pairs: ``id`` becomes ``a`` or ``b``, and other columns get it as a suffix."""
-    return entries.select("gram", F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("size", "component", "most")))
+    return entries.select("gram", F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("size", "component", "most", "last")))
 
 
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,9 +207,9 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     levels = docs.sparkSession.sparkContext.broadcast(gram_levels(texts, words))
-    found = finished(texts.mapInArrow(_first_grams(words, percent, levels), "id long, size long, key long, key2 long, grams array<long>"))
+    found = finished(texts.mapInArrow(_first_grams(words, percent, levels), "id long, size long, key long, key2 long, last long, grams array<long>"))
     full = found.filter("size > 0")
-    same = finished(full.groupBy("key", "key2").agg(F.min("id").alias("first")))  # equal sets are one row, named by its smallest id
+    same = finished(full.groupBy("key", "key2").agg(F.min("id").alias("first"), F.min("last").alias("last")))  # equal sets are one row, named by its smallest id
     entries = full.join(same.select(F.col("first").alias("id")), "id").select("id", "size", F.explode("grams").alias("gram"))
     columns = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "size")).alias("one")).filter("n > 1")
     matrix = finished(entries.join(columns.select("gram", "one"), "gram"))
@@ -214,20 +220,18 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     groups = _merged(same.selectExpr("first as id", "first as component"), _linked(finished(_overlaps(stars, percent)), texts, words, percent))
     matrix = matrix.select("gram", "id", "size")
 
-    left = _between_components(matrix, groups)
-    most = _most_shared(left, texts, words)
-    left = finished(left.join(most, "id").filter(F.col("most") * 100 >= F.col("size") * percent))
-    possible = (F.col("component_a") != F.col("component_b")) & (F.least("most_a", "most_b") >= _least_shared(percent))
-    centre = F.max_by(F.struct("id", "size", "component", "most"), F.struct(F.col("most") / F.col("size"), -F.col("id")))
+    last = same.select(F.col("first").alias("id"), "last")
+    bound = F.when(F.col("last_a") < F.col("last_b"), F.col("most_a")).when(F.col("last_a") > F.col("last_b"), F.col("most_b"))
+    possible = (F.col("component_a") != F.col("component_b")) & (F.coalesce(bound, F.greatest("most_a", "most_b")) >= _least_shared(percent))
+    left = _most_shared(_between_components(matrix, groups), last, percent)
+    centre = F.max_by(F.struct("id", "size", "component", "most", "last"), F.struct(F.col("most") / F.col("size"), -F.col("id")))
     centres = finished(left.groupBy("gram").agg(centre.alias("one")).select("gram", "one.*"))
     near = _side(left, "b").join(_side(centres, "a"), "gram").filter(possible).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"))
     nearest = near.groupBy("b", "component_b").agg(F.max_by(F.struct("a", "component_a"), F.struct("n", -F.col("a"))).alias("one"))
     groups = _merged(groups, _linked(finished(nearest.select("b", "component_b", "one.*")), texts, words, percent))
 
-    left = _between_components(left.drop("component"), groups)
-    smaller = left.filter(F.col("most") * (100 + percent) >= F.col("size") * 2 * percent)  # of two linked sets, the smaller one is such
-    ordered = F.struct("size_a", "a") < F.struct("size_b", "b")
-    rest = _overlaps(_side(smaller, "a").join(_side(left, "b"), "gram").filter(ordered & possible), percent)
+    left = _most_shared(_between_components(left.select("gram", "id", "size"), groups), last, percent)
+    rest = _overlaps(_side(left, "a").join(_side(left, "b"), "gram").filter((F.col("a") < F.col("b")) & possible), percent)
     groups = _merged(groups, _linked(finished(rest), texts, words, percent))
 
     named = finished(same.join(groups.withColumnRenamed("id", "first"), "first").select("key", "key2", "component"))
