@@ -72,16 +72,16 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     are equal to each other.  Of texts that an earlier batch brought, all are
     dropped.  An empty table gives no rows.  Other columns are not read.
 
-    The digests of the batch are kept as a checkpoint.  Copies meet as counts;
-    the join back to the documents is one that Spark can split where one digest
-    has very many rows.
+    The digests of the batch and their groups are kept as checkpoints.  Copies
+    meet as counts; both sides of the join back to the documents come straight
+    from a shuffle, so Spark can split it where one digest has very many rows.
     """
     digests = finished(
         docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
     )
     index.add(digests)
     sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
-    groups = sizes.join(index.rows().hint("merge"), "digest")
+    groups = finished(sizes.join(index.rows().hint("merge"), "digest"))
     return digests.join(groups.hint("merge"), "digest").select(
         F.col("id").alias(id_col),
         "keep_id",

@@ -205,8 +205,8 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
         kinds = runs.groupBy("bucket", "run").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "lo", "n", "anchor", "lone")).alias("one")
         )
-        twice = kinds.filter("copies > 1").select("bucket", "run")
-        repeated = runs.filter("lone").join(twice, ["bucket", "run"], "left_semi").select("id", "lo", "n")
+        twice = finished(kinds.filter("copies > 1").select("bucket", "run"))  # so that Spark can split the join where one run has very many copies
+        repeated = runs.filter("lone").join(twice.hint("merge"), ["bucket", "run"], "left_semi").select("id", "lo", "n")
         found = found.unionByName(repeated) if found else repeated
         if step:
             mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("bucket")

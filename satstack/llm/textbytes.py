@@ -8,7 +8,6 @@ work on whole texts, in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 
@@ -48,17 +47,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@lru_cache(maxsize=1)
+class _Tables(dict):
+    """Tables that a process makes once.  Workers get it empty, together with the functions that use it."""
+
+    def __reduce__(self):
+        return _Tables, ()
+
+
+TABLES = _Tables()
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2**64, and those of its inverse."""
+    """``n`` powers of an odd number modulo 2**64, and those of its inverse; the last size asked for is remembered."""
+    if "powers" in TABLES and len(TABLES["powers"][0]) == n:
+        return TABLES["powers"]
     inverse = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
     powers = np.full(n, MULTIPLIER, np.uint64)
     inverses = np.full(n, inverse, np.uint64)
     powers[0] = inverses[0] = 1
-    return np.cumprod(powers, dtype=np.uint64), np.cumprod(inverses, dtype=np.uint64)
+    TABLES["powers"] = np.cumprod(powers, dtype=np.uint64), np.cumprod(inverses, dtype=np.uint64)
+    return TABLES["powers"]
 
 
-@lru_cache(maxsize=2)
 def _byte_codes(lower: bool) -> np.ndarray:
     """A fixed 64-bit code for each byte; with ``lower``, A-Z share those of a-z."""
     codes = mix(np.arange(1, 257, dtype=np.uint64) * MULTIPLIER)

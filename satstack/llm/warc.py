@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from satstack.llm.steps import finished
@@ -96,8 +96,14 @@ def _inflated(file) -> Iterator[bytes]:
                 data, inflate = inflate.unused_data, zlib.decompressobj(GZIP)
 
 
+def _with_scheme(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme of the file system that Spark takes it to be on, so that tasks write to the same one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _place(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+    return (fs.LocalFileSystem(), re.sub("^file:/+", "/", folder)) if folder.startswith("file:") else fs.FileSystem.from_uri(folder)
 
 
 def _write(folder: str):
@@ -129,10 +135,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     digests = finished(pages.select("page_id", F.sha2("html", 256).alias("digest")))
-    last = digests.groupBy("digest").agg(F.max("page_id").alias("response"))
+    last = finished(digests.groupBy("digest").agg(F.max("page_id").alias("response")))  # so that Spark can split the join at a very common payload
     revisits = digests.join(last.hint("merge"), "digest").filter("page_id <> response").select("page_id", F.col("response").alias("refers_to"))
     rows = pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
-    return finished(rows.mapInArrow(_write(folder), "archive string"))
+    return finished(rows.mapInArrow(_write(_with_scheme(rows.sparkSession, folder)), "archive string"))
 
 
 def _normalise(folder: str):
@@ -163,7 +169,7 @@ def _normalise(folder: str):
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrites each named archive with one gzip member per record and an offset index; returns the new names."""
-    return finished(archives.mapInArrow(_normalise(folder), "archive string"))
+    return finished(archives.mapInArrow(_normalise(_with_scheme(archives.sparkSession, folder)), "archive string"))
 
 
 def _read(folder: str):
@@ -190,7 +196,7 @@ def _read(folder: str):
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """One row per record of normalised archives: id, payload length and digest, type and what it refers to."""
-    return archives.mapInArrow(_read(folder), "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return archives.mapInArrow(_read(_with_scheme(archives.sparkSession, folder)), "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
