@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from satstack.llm import samples, toxicity
+from satstack.llm import quality, samples, toxicity
 
 
 def test_long_text_does_not_end_the_sample(spark):
@@ -18,3 +18,18 @@ def test_untrained_model_finds_nothing_toxic(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [(r.score, r.predicted) for r in toxicity.score_toxicity(docs, labels).collect()] == [(0, 0)] * 2
+
+
+def test_quality_is_learnt_from_every_labelled_text(spark):
+    labels = spark.range(60).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality"))
+    long = F.repeat(F.lit("some good words "), samples.LONGEST_TEXT // 16 + 1)
+    docs = labels.select("doc_id", F.when(F.col("quality") == 1, long).otherwise("BAD!! 123").alias("text"))
+    found = quality.score_quality(docs, labels).collect()
+    assert {r.doc_id: r.predicted for r in found} == {i: i % 2 for i in range(60)}
+
+
+def test_every_text_takes_part_in_a_pair(spark):
+    texts = spark.range(2_000).select("id", (F.col("id") % 10 == 0).cast("int").alias("y"), F.encode(F.col("id").cast("string"), "UTF-8").alias("bins"))
+    pairs = [(int(p.won), int(p.lost)) for p in quality.preference_pairs(texts, {0: 1_800, 1: 200}).collect()]
+    assert len(pairs) == 2_000 and all(won % 10 == 0 and lost % 10 for won, lost in pairs)
+    assert {i for pair in pairs for i in pair} == set(range(2_000))
