@@ -48,3 +48,9 @@ def test_value_history_shuffles_only_days_with_trades(spark):
     assert len(found) == 82
     for day, value in {(1, 10): (10, 1), (1, 14): (10, 2), (1, 15): (13, 2), (1, 31): (17, 2), (2, 1): (3, 1), (3, 31): (3, 1)}.items():
         assert found[dt.date(2024, *day)] == value
+
+def test_growth_of_positions_shuffles_only_days_with_trades(spark):
+    held = investments.daily_positions(_trades(spark), _prices(spark), END)
+    growth = returns.daily_growth(held.withColumn("domain", F.lit("investment")).withColumnRenamed("symbol", "asset"))
+    assert shuffled_rows(growth) < 20 * PORTFOLIOS
+    assert {r.date: r.growth for r in growth.filter("portfolio_id = 7").collect()}[dt.date(2024, 1, 20)] == 17 / 13
