@@ -54,3 +54,26 @@ def test_growth_of_positions_shuffles_only_days_with_trades(spark):
     growth = returns.daily_growth(held.withColumn("domain", F.lit("investment")).withColumnRenamed("symbol", "asset"))
     assert shuffled_rows(growth) < 20 * PORTFOLIOS
     assert {r.date: r.growth for r in growth.filter("portfolio_id = 7").collect()}[dt.date(2024, 1, 20)] == 17 / 13
+
+@pytest.fixture(scope="module")
+def net_worth(spark):
+    """Each portfolio has a bank account, a card, brokerage trades and a bitcoin purchase."""
+    accounts = _for_each_portfolio(spark, [("checking",), ("credit_card",)], "account_type string").withColumn("account_id", F.concat("account_type", "portfolio_id"))
+    bank = [("checking", dt.date(2023, 12, 1), 100.0), ("checking", dt.date(2024, 2, 1), 50.0), ("credit_card", dt.date(2024, 1, 5), -30.0)]
+    bank = _for_each_portfolio(spark, bank, "account_type string, date date, amount double").withColumn("account_id", F.concat("account_type", "portfolio_id"))
+    ledger = _for_each_portfolio(
+        spark, [(dt.datetime(2024, 1, 3), "Buy", 2.0, 8.0, None)], "timestamp timestamp, type string, amount_btc double, amount_usd double, notes string"
+    )
+    closes = spark.createDataFrame([(dt.date(2024, 1, 3) + dt.timedelta(i), 4.0) for i in range(89)], "date date, close double")
+    return networth.net_worth_snapshots(
+        accounts, banking.account_balance(bank, END), investments.investment_value_history(_trades(spark), _prices(spark), END),
+        snapshots.daily_snapshots(ledger, closes, END), START, END,
+    )
+
+
+def test_net_worth_shuffles_only_active_days(net_worth):
+    assert shuffled_rows(net_worth) < 40 * PORTFOLIOS
+    found = {r.date: (r.cash_usd, r.card_debt_usd, r.investment_usd, r.bitcoin_usd, r.daily_change_usd) for r in net_worth.filter("portfolio_id = 7").collect()}
+    assert len(found) == 91
+    for day, value in {(1, 1): (100, 0, 0, 0, None), (1, 3): (100, 0, 0, 8, 8), (1, 5): (100, 30, 0, 8, -30), (2, 1): (150, 30, 3, 8, 36)}.items():
+        assert found[dt.date(2024, *day)] == value
