@@ -77,3 +77,8 @@ def test_net_worth_shuffles_only_active_days(net_worth):
     assert len(found) == 91
     for day, value in {(1, 1): (100, 0, 0, 0, None), (1, 3): (100, 0, 0, 8, 8), (1, 5): (100, 30, 0, 8, -30), (2, 1): (150, 30, 3, 8, 36)}.items():
         assert found[dt.date(2024, *day)] == value
+
+def test_latest_net_worth_shuffles_only_active_days(net_worth):
+    total = networth.total_net_worth(net_worth)
+    assert shuffled_rows(total) < 40 * PORTFOLIOS
+    assert {(r.as_of_date, r.total_net_worth) for r in total.collect()} == {(END, 131.0)}
