@@ -82,3 +82,8 @@ def test_latest_net_worth_shuffles_only_active_days(net_worth):
     total = networth.total_net_worth(net_worth)
     assert shuffled_rows(total) < 40 * PORTFOLIOS
     assert {(r.as_of_date, r.total_net_worth) for r in total.collect()} == {(END, 131.0)}
+
+def test_time_to_goal_shuffles_only_active_days(net_worth):
+    goals = networth.time_to_goal(net_worth, [140.0], [0.0], START, END)
+    assert shuffled_rows(goals) < 40 * PORTFOLIOS
+    assert {(r.current_usd, r.first_reached, r.months_to_goal) for r in goals.collect()} == {(131.0, None, 4)}
