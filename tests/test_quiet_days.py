@@ -87,3 +87,11 @@ def test_time_to_goal_shuffles_only_active_days(net_worth):
     goals = networth.time_to_goal(net_worth, [140.0], [0.0], START, END)
     assert shuffled_rows(goals) < 40 * PORTFOLIOS
     assert {(r.current_usd, r.first_reached, r.months_to_goal) for r in goals.collect()} == {(131.0, None, 4)}
+
+def test_weekly_summary_shuffles_weeks_not_days(spark, net_worth):
+    money = _for_each_portfolio(spark, [(dt.date(2024, 2, 1), 50.0)], "date date, amount double")
+    flagged = _for_each_portfolio(spark, [(dt.datetime(2024, 1, 3),)], "timestamp timestamp")
+    weeks = networth.weekly_summary(net_worth, money, money, flagged)
+    assert shuffled_rows(weeks) < 80 * PORTFOLIOS
+    found = {r.week_start: (r.net_worth_change_usd, r.spend_usd, r.flagged_count) for r in weeks.filter("portfolio_id = 7").collect()}
+    assert found[dt.date(2024, 1, 1)] == (None, 0, 1) and found[dt.date(2024, 1, 29)] == (36, 50, 0)
