@@ -6,6 +6,7 @@ from satstack import jobs
 from satstack.plans import banking as B
 from satstack.plans import categorizer as CAT
 from satstack.sources.tables import Tables
+from tests.test_quiet_days import shuffled_rows
 
 
 def test_stable_ids_are_unique_and_repeatable(spark, sf001):
@@ -46,3 +47,16 @@ def test_transfer_pairs_are_one_to_one(spark):
         ("A", "2024-01-02", -50.0): True, ("C", "2024-01-02", -50.0): False, ("B", "2024-01-02", 50.0): True,
         ("A", "2024-01-03", -20.0): False, ("A", "2024-01-03", 20.0): False,
     }
+
+
+def test_classifying_shuffles_each_row_once(spark):
+    accts = spark.createDataFrame([("A", 1, "checking"), ("B", 1, "savings")], "account_id string, portfolio_id bigint, account_type string")
+    # Made-up transfers of $1 to $9, each twice a day.
+    legs = spark.range(2000).select(
+        F.when(F.col("id") % 2 == 0, "A").otherwise("B").alias("account_id"),
+        F.date_add(F.lit("2024-01-01").cast("date"), F.floor(F.col("id") / 36).cast("int")).alias("posted_date"), F.lit("X").alias("description"),
+        ((F.floor(F.col("id") / 2) % 9 + 1) * F.when(F.col("id") % 2 == 0, -1.0).otherwise(1.0)).alias("amount"), F.lit(None).cast("string").alias("bank_category"),
+    )
+    found = B.classified(legs, accts)
+    assert shuffled_rows(found) == 2000
+    assert found.filter("is_transfer").count() == 2000 and found.filter("n = 2").count() == 992
