@@ -78,6 +78,16 @@ def test_net_worth_shuffles_only_active_days(net_worth):
     for day, value in {(1, 1): (100, 0, 0, 0, None), (1, 3): (100, 0, 0, 8, 8), (1, 5): (100, 30, 0, 8, -30), (2, 1): (150, 30, 3, 8, 36)}.items():
         assert found[dt.date(2024, *day)] == value
 
+def test_net_worth_shuffles_stored_snapshots_once(spark):
+    accounts = _for_each_portfolio(spark, [("checking",)], "account_type string").withColumn("account_id", F.col("portfolio_id").cast("string"))
+    bank = _for_each_portfolio(spark, [(START, 100.0)], "date date, amount double").withColumn("account_id", F.col("portfolio_id").cast("string"))
+    days = [(START + dt.timedelta(i), float(i)) for i in range(91)]
+    stored = _for_each_portfolio(spark, days, "date date, portfolio_value_usd double").localCheckpoint()
+    history = investments.investment_value_history(_trades(spark), _prices(spark), END)
+    worth = networth.net_worth_snapshots(accounts, banking.account_balance(bank, END), history, networth.stored_values(stored), START, END)
+    assert shuffled_rows(worth) < (91 + 40) * PORTFOLIOS
+    assert {r.date: r.total_net_worth for r in worth.filter("portfolio_id = 7").collect()}[END] == 193.0
+
 def test_latest_net_worth_shuffles_only_active_days(net_worth):
     total = networth.total_net_worth(net_worth)
     assert shuffled_rows(total) < 40 * PORTFOLIOS
