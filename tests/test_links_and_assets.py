@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from satstack.plans import edits as ED
 from satstack.plans import investments as INV
 from satstack.plans import snapshots as S
+from tests.test_quiet_days import shuffled_rows
 
 ACCOUNTS = "account_id string, portfolio_id long, institution string"
 TRADES = "account_id string, trade_date date, action string, symbol string, description string, quantity double, price double, fees double, amount double"
@@ -50,3 +52,11 @@ def test_every_link_both_ways(spark):
     rows = ED.follow_all_links(entities, dict.fromkeys(names, "chosen")).collect()
     assert {(r.link, r.from_entity) for r in rows} == {(link, end) for link, ends in ED.LINKS.items() for end in ends[:2]}
     assert len(rows) == 24 and {r.portfolio_id for r in rows} == {1}
+
+
+def test_rows_of_days_not_selected_are_not_shuffled(spark):
+    days = spark.range(5000).select((F.col("id") % 50).alias("portfolio_id"), F.date_add(F.lit(DAY), (F.col("id") / 50).cast("int")).alias("date"))
+    chosen = days.filter(F.col("date") == DAY).filter("portfolio_id < 20")
+    linked = ED.follow_link(chosen.hint("merge"), days, "snapshot_transactions")
+    assert shuffled_rows(linked) < 200
+    assert sorted(linked.collect()) == [(i, DAY) for i in range(20)]
