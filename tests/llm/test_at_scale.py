@@ -1,6 +1,7 @@
 """What the corpus operators need on a cluster: workers without the package, and very common rows."""
 
 import os
+import random
 import subprocess
 import sys
 
@@ -67,21 +68,51 @@ def near_copies(n: int) -> list[str]:
     return copies
 
 
-@pytest.mark.parametrize("with_source", [True, False])
-def test_near_copies_of_one_text(spark, with_source):
-    texts = near_copies(60)[::-1][: None if with_source else -1]
-    sets = [{tuple(t.split()[i : i + 5]) for i in range(96)} for t in texts]
+def groups_by_all_pairs(texts: list[str]) -> list[int]:
+    """The first text that links reach from each text."""
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
             if 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return group
+
+
+@pytest.mark.parametrize("with_source", [True, False])
+def test_near_copies_of_one_text(spark, with_source):
+    texts = near_copies(60)[::-1][: None if with_source else -1]
+    group = groups_by_all_pairs(texts)
     assert not with_source or set(group) == {0}
     rows = ngram_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
 
 
+def test_near_copies_do_not_become_all_pairs(spark, monkeypatch):
+    judged, linked = [], ngram_join._linked
+    monkeypatch.setattr(ngram_join, "_linked", lambda pairs, *rest: judged.append(pairs.count()) or linked(pairs, *rest))
+    texts = near_copies(120)[::-1]
+    rows = ngram_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in rows} == {0}
+    assert sum(judged) <= 4 * len(texts)
+
+
+def test_copies_with_changes_in_common(spark):
+    """Made-up copies of one text, near it and far from it, many of which have some changes in common."""
+    draw = random.Random(5)
+    texts = []
+    for i in range(250):
+        words = [f"w{k}" for k in range(100)]
+        for at in draw.sample(range(3, 97, 6), draw.choice([1, 2, 3, 4, 5, 6])):
+            words[at] = draw.choice(["", f"x{at}", f"x{at} more", f"y{i}"])
+        texts.append(" ".join(" ".join(words).split()))
+    group = groups_by_all_pairs(texts)
+    assert 20 < len(set(group)) < 230
+    rows = ngram_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+
+
 def test_planted_passages_are_cut(spark):
     passage = " ".join(f"passage{i}" for i in range(60))
     own = [" ".join(f"d{d}w{i}" for i in range(150)) for d in range(6)]
